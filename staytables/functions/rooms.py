@@ -122,7 +122,11 @@ def room_columns(room_text: Column, compat: bool = False) -> dict[str, Column]:
 
 def token_columns(token_strings: Column, compat: bool = False) -> dict[str, Column]:
     """The seven room columns of an array<string> of room tokens."""
-    tokens = parse_tokens(token_strings, compat)
+    return columns_of_tokens(parse_tokens(token_strings, compat), compat)
+
+
+def columns_of_tokens(tokens: Column, compat: bool = False) -> dict[str, Column]:
+    """The seven room columns of already parsed tokens (see :func:`parse_tokens`)."""
     is_studio = F.coalesce(F.exists(tokens, lambda t: t["token"] == "Studio"), F.lit(False))
     if not compat:
         cols = {name: _count(_last_value(tokens, keys), True) for name, keys in DEFAULT_KEYS.items()}

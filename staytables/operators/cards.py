@@ -98,18 +98,30 @@ def raw_snapshot_view(cards: DataFrame, site: str = LISTING_SITE, keep: list[str
 
 # Problems a card can have while cleaning, in reporting order.
 REJECT_REASONS = ["room_token", "no_bedrooms", "no_location", "no_price", "bad_rating", "missing_field"]
+# Fields a card must have; a null one is a 'missing_field' problem.
+CHECKED_FIELDS = ["href", "title_text", "top_row_text", "room_text", "price_text"]
 
 
 def card_rejects(cards: DataFrame) -> DataFrame:
-    """One row per card and problem; each reason at most once per card."""
-    tokens = R.room_tokens(F.col("room_text"))
-    rooms = R.room_columns(F.col("room_text"))
+    """One row per card and problem; each reason at most once per card.
+
+    Room tokens are parsed once per card in an inner projection; the checks
+    read that array.
+    """
+    parsed = cards.select(
+        "page_id",
+        "card_pos",
+        *CHECKED_FIELDS,
+        "rating_text",
+        R.room_tokens(F.col("room_text")).alias("_tokens"),
+    )
+    rooms = R.columns_of_tokens(F.col("_tokens"))
     avg, _ = X.rating_parts(F.col("rating_text"))
     missing = F.lit(False)
-    for c in ["href", "title_text", "top_row_text", "room_text", "price_text"]:
+    for c in CHECKED_FIELDS:
         missing = missing | F.col(c).isNull()
     checks = {
-        "room_token": F.coalesce(F.exists(tokens, lambda t: t["key"].isNull()), F.lit(False)),
+        "room_token": F.coalesce(F.exists(F.col("_tokens"), lambda t: t["key"].isNull()), F.lit(False)),
         "no_bedrooms": rooms["bedrooms"].isNull(),
         "no_location": X.listing_location(F.col("top_row_text")).isNull(),
         "no_price": X.clean_price(F.col("price_text")).isNull(),
@@ -117,7 +129,7 @@ def card_rejects(cards: DataFrame) -> DataFrame:
         "missing_field": missing,
     }
     reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]))
-    return cards.select("page_id", "card_pos", F.explode(reasons).alias("reason"))
+    return parsed.select("page_id", "card_pos", F.explode(reasons).alias("reason"))
 
 
 def reject_reason_counts(rejects: DataFrame) -> DataFrame:

@@ -29,19 +29,25 @@ def flag_columns(vocabulary: list[tuple[str, str]]) -> list[str]:
 def listing_rows(cards: DataFrame, vocabulary: list[tuple[str, str]], site: str = LISTING_SITE, compat: bool = False) -> DataFrame:
     """Typed observation rows of cards, stamped with their page's time and filter.
 
-    One projection over the cards: the cleaning expressions, one flag per
-    vocabulary label and the page columns. No shuffle.
+    Two projections over the cards, no shuffle: the first parses each card's
+    amenity labels and room tokens once, the second derives the flags and
+    room columns from them (the optimizer keeps the shared arrays instead of
+    re-parsing them per column).
     """
-    url = X.clean_url(F.col("href"), site)
     top = F.col("top_row_text")
-    rooms = R.room_columns(F.col("room_text"), compat)
+    parsed = cards.select(
+        "*",
+        X.clean_url(F.col("href"), site).alias("_url"),
+        A.split_amenities(F.col("amenity_text")).alias("_labels"),
+        R.parse_tokens(R.split_room_text(F.col("room_text")), compat).alias("_tokens"),
+    )
+    rooms = R.columns_of_tokens(F.col("_tokens"), compat)
     avg, count = X.rating_parts(F.col("rating_text"))
-    labels = A.split_amenities(F.col("amenity_text"))
     location = X.location_compat(top) if compat else X.listing_location(top)
     values: dict[str, Column] = {
         "ds": F.col("ds"),
         "search_filter": F.col("search_filter"),
-        "url": url,
+        "url": F.col("_url"),
         "title": X.clean_title(F.col("title_text")),
         "type": X.listing_type(top),
         "location": location,
@@ -51,13 +57,14 @@ def listing_rows(cards: DataFrame, vocabulary: list[tuple[str, str]], site: str
         "n_reviews": count,
     }
     for label, col in vocabulary:
-        values[col] = A.amenity_flag(labels, label)
+        values[col] = A.amenity_flag(F.col("_labels"), label)
     values["location_alias"] = F.col("location_alias")
     values["ds_date"] = F.to_date(F.col("ds"))
     values["page_no"] = F.col("page_no")
     values["card_pos"] = F.col("card_pos")
-    out = cards.select(*[c.alias(n) for n, c in values.items()], F.col("page_id"), X.listing_id(url).alias("listing_id"))
-    return out
+    return parsed.select(
+        *[c.alias(n) for n, c in values.items()], F.col("page_id"), X.listing_id(F.col("_url")).alias("listing_id")
+    )
 
 
 def conform(df: DataFrame, flags: list[str], keep_keys: bool = False) -> DataFrame:
