@@ -54,8 +54,10 @@ def room_tokens(cards: DataFrame) -> DataFrame:
 
 
 def room_columns(cards: DataFrame, compat: bool = False) -> DataFrame:
-    cols = R.room_columns(F.col("room_text"), compat)
-    return cards.select("page_id", "card_pos", *[c.alias(n) for n, c in cols.items()])
+    """The seven room columns; tokens are parsed once per card, then read per column."""
+    parsed = cards.select("page_id", "card_pos", R.room_tokens(F.col("room_text"), compat).alias("_tokens"))
+    cols = R.columns_of_tokens(F.col("_tokens"), compat)
+    return parsed.select("page_id", "card_pos", *[c.alias(n) for n, c in cols.items()])
 
 
 def clean_prices(cards: DataFrame) -> DataFrame:
@@ -73,9 +75,9 @@ def split_amenities(cards: DataFrame) -> DataFrame:
 
 def encode_amenities(cards: DataFrame, vocabulary: list[tuple[str, str]]) -> DataFrame:
     """One never-null flag column per vocabulary label, in vocabulary order."""
-    labels = A.split_amenities(F.col("amenity_text"))
-    flags = [A.amenity_flag(labels, label).alias(col) for label, col in vocabulary]
-    return cards.select("page_id", "card_pos", *flags)
+    parsed = cards.select("page_id", "card_pos", A.split_amenities(F.col("amenity_text")).alias("_labels"))
+    flags = [A.amenity_flag(F.col("_labels"), label).alias(col) for label, col in vocabulary]
+    return parsed.select("page_id", "card_pos", *flags)
 
 
 def raw_snapshot_view(cards: DataFrame, site: str = LISTING_SITE, keep: list[str] | None = None) -> DataFrame:

@@ -257,15 +257,25 @@ def _column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return batch.column(batch.schema.get_field_index(name))
 
 
-def _card_batches(batches: Iterator[pa.RecordBatch], keep: list[str], card: Selector, fields: list[Selector]):
+def _card_batches(
+    batches: Iterator[pa.RecordBatch], keep: list[str], card: Selector, fields: list[Selector], skip_seen: bool = False
+):
+    """Card rows of each page; with ``skip_seen`` a page_id already tokenized
+    in this task is skipped (copies were routed to the same task)."""
     names = keep + ["card_pos"] + [f"f{i}" for i in range(len(fields))]
+    seen: set = set()
     for batch in batches:
         html_col = _column(batch, "html").to_pylist()
+        ids = _column(batch, "page_id").to_pylist()
         kept = [_column(batch, c).to_pylist() for c in keep]
         out_keep: list[list] = [[] for _ in keep]
         out_pos: list[int] = []
         out_fields: list[list] = [[] for _ in fields]
         for r, html in enumerate(html_col):
+            if skip_seen:
+                if ids[r] in seen:
+                    continue
+                seen.add(ids[r])
             cards, _ = parse_page(html, card, fields, [])
             for pos, values in enumerate(cards):
                 for k, col in enumerate(kept):
@@ -279,20 +289,21 @@ def _card_batches(batches: Iterator[pa.RecordBatch], keep: list[str], card: Sele
         yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 
-def spread_pages(pages: DataFrame) -> DataFrame:
+def spread_pages(pages: DataFrame) -> tuple[DataFrame, bool]:
     """Give small page inputs enough partitions to use every core.
 
     Tokenizing is CPU-bound and per page. A large input already has one
     split per file block, so it is left as it is (no HTML shuffle); an input
     with fewer splits than the default parallelism is hash-partitioned by
-    ``page_id``, which is deterministic on retry and keeps copies together.
+    ``page_id``, which is deterministic on retry and puts all copies of a
+    page in one task. Returns the pages and whether they were so partitioned.
     """
     if pages.isStreaming:
-        return pages
+        return pages, False
     target = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() >= target:
-        return pages
-    return pages.repartition(target, "page_id")
+        return pages, False
+    return pages.repartition(target, "page_id"), True
 
 
 def extract_cards(
@@ -305,8 +316,10 @@ def extract_cards(
     """Flatten pages into one row per listing card, in document order.
 
     ``keep`` lists page columns carried onto every card (``page_id`` always is).
-    Cards of copies of one ``page_id`` are kept once; the dedupe runs on the
-    small card rows, after extraction, so raw HTML is never shuffled.
+    Cards of copies of one ``page_id`` are kept once. When the pages were
+    spread by ``page_id`` the tokenizer skips copies itself; otherwise copies
+    are removed after extraction by a hash aggregate over the small card
+    rows (copies are equal, so equal cards), so raw HTML is never shuffled.
     """
     fields = FIELD_SELECTORS if fields is None else fields
     keep = ["page_id"] + [c for c in (keep or []) if c != "page_id"]
@@ -318,10 +331,12 @@ def extract_cards(
         + [T.StructField(f"f{i}", T.StringType()) for i in range(len(sel))]
     )
     narrow = pages.select(*keep, "html").where(F.col("html").isNotNull() & (F.length("html") > 0))
-    raw = spread_pages(narrow).mapInArrow(lambda it: _card_batches(it, keep, card, sel), out_schema)
+    spread, together = spread_pages(narrow)
+    skip = dedupe and together
+    raw = spread.mapInArrow(lambda it: _card_batches(it, keep, card, sel, skip), out_schema)
     cards = raw.select(*keep, "card_pos", *[F.col(f"f{i}").alias(name) for i, name in enumerate(fields)])
-    if dedupe:
-        cards = cards.dropDuplicates(["page_id", "card_pos"])
+    if dedupe and not together:
+        cards = cards.distinct()
     return cards
 
 
@@ -357,5 +372,5 @@ def extract_page_facts(
         list(in_schema.fields)
         + [T.StructField("banner_text", T.StringType()), T.StructField("n_cards", T.IntegerType())]
     )
-    narrow = pages.select(*keep, "html")
-    return spread_pages(narrow).mapInArrow(lambda it: _fact_batches(it, keep, banner, card), schema)
+    narrow, _ = spread_pages(pages.select(*keep, "html"))
+    return narrow.mapInArrow(lambda it: _fact_batches(it, keep, banner, card), schema)
