@@ -124,34 +124,60 @@ def amenity_cooccurrence(obs: DataFrame, vocabulary: list[tuple[str, str]]) -> D
 def presence_changes(obs: DataFrame, search_filter: str = "") -> DataFrame:
     """'new' and 'gone' listings of each location between consecutive capture days.
 
-    Presence is reduced to distinct (location, day, listing); the capture
-    days of each location (one row per day) get their previous day by a
-    window; both directions are anti-joins on (location, day, listing).
+    One reduction to distinct (location, day, listing), checkpointed to the
+    shared checkpoint folder, feeds everything.
+    Each location's capture days (one row per day) get an index by a window;
+    a second window per (location, listing) over the days it was present
+    then shows, in one pass, whether the previous capture day also had it
+    (else 'new') and whether the next capture day has it (else 'gone' on
+    that next day). No self-joins of the presence rows.
     """
-    present = (
-        obs.where((F.col("search_filter") == search_filter) & F.col("listing_id").isNotNull())
+    from staytables.session import checkpoint_root
+
+    checkpoint_root(obs.sparkSession)
+    # Both branches read this small reduction; checkpointing it runs the
+    # extraction below it once and cuts the lineage.
+    base = (
+        obs.where(F.col("search_filter") == search_filter)
         .select("location_alias", "ds_date", "listing_id")
         .distinct()
+        .checkpoint()
     )
-    days = obs.where(F.col("search_filter") == search_filter).select("location_alias", "ds_date").distinct()
-    steps = days.select(
+    by_day = Window.partitionBy("location_alias").orderBy("ds_date")
+    days = base.select("location_alias", "ds_date").distinct().select(
         "location_alias",
         "ds_date",
-        F.lag("ds_date").over(Window.partitionBy("location_alias").orderBy("ds_date")).alias("previous_date"),
-    ).where(F.col("previous_date").isNotNull())
-    now = present.join(steps, ["location_alias", "ds_date"])
-    before = present.select(
-        "location_alias", F.col("ds_date").alias("previous_date"), "listing_id"
-    ).join(steps, ["location_alias", "previous_date"])
-    new = now.join(
-        present.select("location_alias", F.col("ds_date").alias("previous_date"), "listing_id"),
-        ["location_alias", "previous_date", "listing_id"],
-        "left_anti",
-    ).select("location_alias", "ds_date", "previous_date", "listing_id", F.lit("new").alias("change"))
-    gone = before.join(present, ["location_alias", "ds_date", "listing_id"], "left_anti").select(
-        "location_alias", "ds_date", "previous_date", "listing_id", F.lit("gone").alias("change")
+        (F.row_number().over(by_day) - 1).alias("idx"),
+        F.lag("ds_date").over(by_day).alias("prev_date"),
+        F.lead("ds_date").over(by_day).alias("next_date"),
+    )
+    present = base.where(F.col("listing_id").isNotNull()).join(days, ["location_alias", "ds_date"])
+    by_listing = Window.partitionBy("location_alias", "listing_id").orderBy("idx")
+    steps = present.select(
+        "location_alias",
+        "listing_id",
+        "ds_date",
+        "idx",
+        "prev_date",
+        "next_date",
+        F.lag("idx").over(by_listing).alias("prev_idx"),
+        F.lead("idx").over(by_listing).alias("next_idx"),
+    )
+    is_new = (F.col("idx") > 0) & F.coalesce(F.col("prev_idx") != F.col("idx") - 1, F.lit(True))
+    is_gone = F.col("next_date").isNotNull() & F.coalesce(F.col("next_idx") != F.col("idx") + 1, F.lit(True))
+    changes = F.array_compact(
+        F.array(
+            F.when(is_new, F.struct(F.col("ds_date").alias("d"), F.col("prev_date").alias("p"), F.lit("new").alias("c"))),
+            F.when(is_gone, F.struct(F.col("next_date").alias("d"), F.col("ds_date").alias("p"), F.lit("gone").alias("c"))),
+        )
+    )
+    return steps.select("location_alias", "listing_id", F.explode(changes).alias("x")).select(
+        "location_alias",
+        F.col("x.d").alias("ds_date"),
+        F.col("x.p").alias("previous_date"),
+        "listing_id",
+        F.col("x.c").alias("change"),
     )
-    return new.unionByName(gone)
 
 
 def price_changes(obs: DataFrame) -> DataFrame:
