@@ -18,7 +18,7 @@ from staytables.operators.extract import extract_cards
 # Host that card links are resolved against.
 LISTING_SITE = "https://example.com"
 # Page columns carried onto every card.
-PAGE_COLUMNS = ["location_alias", "search_filter", "page_no", "page_url", "ds"]
+PAGE_COLUMNS = ["location_alias", "search_filter", "page_no", "ds"]
 
 
 def extract_page_cards(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from staytables.sources.tables import Tables
 
 def extract_cards(spark: SparkSession, root: str) -> DataFrame:
     """One row per listing card of each distinct page with its raw text fields."""
-    return _cards(spark, root).select("page_id", "card_pos", *S.CARD_FIELDS)
+    return _cards(spark, root, keep=[]).select("page_id", "card_pos", *S.CARD_FIELDS)
 
 
 def extract_banners(spark: SparkSession, root: str) -> DataFrame:
@@ -26,59 +26,59 @@ def extract_banners(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_snapshot_view(spark: SparkSession, root: str) -> DataFrame:
-    return C.raw_snapshot_view(_cards(spark, root))
+    return C.raw_snapshot_view(_cards(spark, root, keep=[]))
 
 
 def clean_urls(spark: SparkSession, root: str) -> DataFrame:
-    return C.clean_urls(_cards(spark, root))
+    return C.clean_urls(_cards(spark, root, keep=[]))
 
 
 def clean_titles(spark: SparkSession, root: str) -> DataFrame:
-    return C.clean_titles(_cards(spark, root))
+    return C.clean_titles(_cards(spark, root, keep=[]))
 
 
 def split_top_row(spark: SparkSession, root: str) -> DataFrame:
-    return C.split_top_row(_cards(spark, root))
+    return C.split_top_row(_cards(spark, root, keep=[]))
 
 
 def room_tokens(spark: SparkSession, root: str) -> DataFrame:
-    return C.room_tokens(_cards(spark, root))
+    return C.room_tokens(_cards(spark, root, keep=[]))
 
 
 def room_columns(spark: SparkSession, root: str) -> DataFrame:
-    return C.room_columns(_cards(spark, root))
+    return C.room_columns(_cards(spark, root, keep=[]))
 
 
 def room_columns_compat(spark: SparkSession, root: str) -> DataFrame:
-    return C.room_columns(_cards(spark, root), compat=True)
+    return C.room_columns(_cards(spark, root, keep=[]), compat=True)
 
 
 def clean_prices(spark: SparkSession, root: str) -> DataFrame:
-    return C.clean_prices(_cards(spark, root))
+    return C.clean_prices(_cards(spark, root, keep=[]))
 
 
 def clean_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return C.clean_ratings(_cards(spark, root))
+    return C.clean_ratings(_cards(spark, root, keep=[]))
 
 
 def split_amenities(spark: SparkSession, root: str) -> DataFrame:
-    return C.split_amenities(_cards(spark, root))
+    return C.split_amenities(_cards(spark, root, keep=[]))
 
 
 def encode_amenities(spark: SparkSession, root: str) -> DataFrame:
-    return C.encode_amenities(_cards(spark, root), Tables(spark, root).vocabulary_list())
+    return C.encode_amenities(_cards(spark, root, keep=[]), Tables(spark, root).vocabulary_list())
 
 
 def card_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return C.card_rejects(_cards(spark, root))
+    return C.card_rejects(_cards(spark, root, keep=[]))
 
 
 def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
-    return C.reject_reason_counts(C.card_rejects(_cards(spark, root)))
+    return C.reject_reason_counts(C.card_rejects(_cards(spark, root, keep=[])))
 
 
 def unknown_amenities(spark: SparkSession, root: str) -> DataFrame:
-    return C.unknown_amenities(_cards(spark, root), Tables(spark, root).vocabulary_list())
+    return C.unknown_amenities(_cards(spark, root, keep=[]), Tables(spark, root).vocabulary_list())
 
 
 def listing_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +98,7 @@ def search_rank_history(spark: SparkSession, root: str) -> DataFrame:
     """Position of each listing in each captured search result."""
     from staytables.functions.fields import clean_url, listing_id
 
-    cards = _cards(spark, root)
+    cards = _cards(spark, root, keep=["location_alias", "search_filter", "page_no", "ds"])
     rank = ((F.col("page_no") - 1) * 20 + F.col("card_pos") + 1).cast("int")
     return cards.select(
         "page_id",

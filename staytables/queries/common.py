@@ -9,8 +9,11 @@ from staytables.operators.cards import extract_page_cards
 from staytables.sources.tables import Tables
 
 
-def cards(spark: SparkSession, root: str) -> DataFrame:
-    return extract_page_cards(Tables(spark, root).pages())
+def cards(spark: SparkSession, root: str, keep: list[str] | None = None) -> DataFrame:
+    """Cards of every distinct page; ``keep`` names the page columns carried along
+    (all page columns by default; the Python stage stops column pruning, so
+    jobs that need none pass an empty list)."""
+    return extract_page_cards(Tables(spark, root).pages(), keep=keep)
 
 
 def page_listing_rows(spark: SparkSession, root: str, keep_keys: bool = True) -> DataFrame:
