@@ -50,6 +50,21 @@ def distinct_listings_per_location(obs: DataFrame) -> DataFrame:
     )
 
 
+def listing_first_seen(obs: DataFrame) -> DataFrame:
+    """First and last capture day of each listing in each location, the number
+    of distinct days it was seen and its observation count.
+
+    Keyed by location and listing, so a location holding a third of the rows
+    still spreads over many tasks; every aggregate combines map-side.
+    """
+    return obs.where(F.col("listing_id").isNotNull()).groupBy("location_alias", "listing_id").agg(
+        F.min("ds_date").alias("first_seen"),
+        F.max("ds_date").alias("last_seen"),
+        F.count_distinct("ds_date").alias("days_seen"),
+        F.count(F.lit(1)).alias("observations"),
+    )
+
+
 def approx_distinct_listings(obs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ count of distinct listings per location (default 1% error)."""
     return obs.groupBy("location_alias").agg(F.approx_count_distinct("listing_id", rsd).alias("listings_estimate"))

@@ -25,6 +25,11 @@ def distinct_listings_per_location(spark: SparkSession, root: str) -> DataFrame:
     return AN.distinct_listings_per_location(observations(spark, root))
 
 
+def listing_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """When each listing was first and last captured in each location, to size listing churn."""
+    return AN.listing_first_seen(observations(spark, root))
+
+
 def approx_distinct_listings(spark: SparkSession, root: str) -> DataFrame:
     return AN.approx_distinct_listings(observations(spark, root))
 

@@ -17,6 +17,11 @@ DEFAULT_CONF = {
     # Small Arrow batches keep big pages from ballooning one Python worker.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Stream deduplication keeps one state row per page ever seen; RocksDB
+    # holds that state off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

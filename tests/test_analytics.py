@@ -151,3 +151,13 @@ def test_slice_rows(spark):
     assert [r.k for r in sampling.slice_rows(df, [F.col("k")], n=3).collect()] == [0, 1, 2]
     assert [r.k for r in sampling.slice_rows(df, [F.col("k")], n=2, offset=5).collect()] == [5, 6]
     assert [r.k for r in sampling.slice_rows(df, [F.col("k")], n=2, from_end=True).collect()] == [19, 18]
+
+
+def test_listing_first_seen(spark):
+    sdf, pdf = frames(spark)
+    got = as_set(AN.listing_first_seen(sdf).collect())
+    p = pdf[pdf.listing_id.notna()]
+    want = []
+    for (loc, lid), g in p.groupby(["location_alias", "listing_id"]):
+        want.append((loc, int(lid), g.ds_date.min(), g.ds_date.max(), g.ds_date.nunique(), len(g)))
+    assert got == as_set(want)
