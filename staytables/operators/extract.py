@@ -76,14 +76,18 @@ class _Scope:
         self.values: list = [None] * n_fields
 
 
+# Attribute text of a tag: runs of characters other than '>' and quotes, and
+# quoted strings (which may hold '>'), written as one loop of quoted strings
+# each followed by a run, so the engine does not alternate per character.
+_ATTRS = r"[^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*"
 # One token of markup: a comment, a script or style element with its raw
 # text, an end tag, a start tag with its attribute text, or a declaration.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<script\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</script\s*>|\Z)"
-    r"|<style\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</style\s*>|\Z)"
+    r"|<script\b" + _ATTRS + r">.*?(?:</script\s*>|\Z)"
+    r"|<style\b" + _ATTRS + r">.*?(?:</style\s*>|\Z)"
     r"|</([a-zA-Z][^\s/>]*)[^>]*>"
-    r"|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<([a-zA-Z][^\s/>]*)(" + _ATTRS + r")>"
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
@@ -173,14 +177,20 @@ class _PageTokenizer:
 
     def feed(self, html: str):
         stack = self.stack
+        captures = self.captures
+        open_cards = self.open_cards
         card = self.card
+        card_tag = card.tag if card is not None and card.tag not in VOID_TAGS else None
         card_by_tag = self.card_by_tag
         page_by_tag = self.page_by_tag
+        # Tags that can start a card or match a field; others only move the stack.
+        wanted = set(card_by_tag) | set(page_by_tag) | ({card_tag} if card_tag else set())
+        void_tags = VOID_TAGS
         for m in _TOKEN.finditer(html):
             kind = m.lastindex
             if kind == 1:
                 tag = m.group(1).lower()
-                if tag in VOID_TAGS:
+                if tag in void_tags:
                     continue
                 i = len(stack) - 1
                 if i < 0:
@@ -191,31 +201,32 @@ class _PageTokenizer:
                     if i < 0:
                         continue
                 del stack[i:]
-                if self.captures or self.open_cards:
+                if (captures and captures[-1][0] >= i) or (open_cards and open_cards[-1].depth >= i):
                     self._close_to(i, html, m.start())
             elif kind is not None:
-                tag = m.group(2).lower()
-                attr_text = m.group(3)
+                tag, attr_text = m.group(2, 3)
+                tag = tag.lower()
                 depth = len(stack)
-                void = tag in VOID_TAGS
-                page_sel = page_by_tag.get(tag)
-                card_sel = card_by_tag.get(tag) if self.open_cards else None
-                is_card_tag = card is not None and tag == card.tag and not void
-                if page_sel or card_sel or is_card_tag:
-                    classes = self._classes(attr_text)
-                    if page_sel:
-                        self._match(self.root, page_sel, classes, attr_text, depth, void, m.end())
-                    if card_sel:
-                        for scope in self.open_cards:
-                            self._match(scope, card_sel, classes, attr_text, depth, void, m.end())
-                    if is_card_tag and (card.cls is None or card.cls in classes):
-                        self.open_cards.append(_Scope(depth, self.next_pos, self.n_card_fields))
-                        self.next_pos += 1
+                void = tag in void_tags
+                if tag in wanted:
+                    page_sel = page_by_tag.get(tag)
+                    card_sel = card_by_tag.get(tag) if open_cards else None
+                    is_card_tag = tag == card_tag
+                    if page_sel or card_sel or is_card_tag:
+                        classes = self._classes(attr_text)
+                        if page_sel:
+                            self._match(self.root, page_sel, classes, attr_text, depth, void, m.end())
+                        if card_sel:
+                            for scope in open_cards:
+                                self._match(scope, card_sel, classes, attr_text, depth, void, m.end())
+                        if is_card_tag and (card.cls is None or card.cls in classes):
+                            open_cards.append(_Scope(depth, self.next_pos, self.n_card_fields))
+                            self.next_pos += 1
                 if not void:
                     stack.append(tag)
                     if attr_text.endswith("/"):
                         del stack[depth:]
-                        if self.captures or self.open_cards:
+                        if captures or open_cards:
                             self._close_to(depth, html, m.end())
         self.html = html
 

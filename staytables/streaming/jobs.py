@@ -51,10 +51,12 @@ def ingest_stream(
 
     The sink is a Parquet file sink (exactly-once through its commit log)
     partitioned like the batch table, in a folder batch jobs never write.
+    Card rows are clustered by location-day before the sink, so a
+    micro-batch writes one file per location-day rather than one per task.
     """
     pages = _unique_pages(read_page_stream(spark, source, max_files_per_trigger))
     rows = O.listing_rows(extract_cards(pages, keep=C.PAGE_COLUMNS, dedupe=False), vocabulary, site)
-    out = O.conform(rows, O.flag_columns(vocabulary))
+    out = O.conform(rows, O.flag_columns(vocabulary)).repartition(*storage.PARTITION_COLUMNS)
     query = (
         out.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
