@@ -27,6 +27,26 @@ def price_by_location_day(obs: DataFrame) -> DataFrame:
     )
 
 
+def price_by_room_type(obs: DataFrame) -> DataFrame:
+    """Nightly price by location, month and listing type over priced observations:
+    distinct listings, observations and min / average / max price.
+
+    All aggregates combine map-side; the distinct listing count is planned
+    as a two-level aggregate keyed by listing, so a hot location still
+    spreads over many tasks.
+    """
+    priced = obs.where(F.col("price").isNotNull()).select(
+        "location_alias", F.trunc("ds_date", "month").alias("month"), "type", "listing_id", "price"
+    )
+    return priced.groupBy("location_alias", "month", "type").agg(
+        F.count_distinct("listing_id").alias("listings"),
+        F.count(F.lit(1)).alias("observations"),
+        F.min("price").alias("min_price"),
+        F.avg("price").alias("avg_price"),
+        F.max("price").alias("max_price"),
+    )
+
+
 def approx_price_quantiles(obs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """10th, 50th and 90th percentile of price per location and month (t-digest-like sketch).
 

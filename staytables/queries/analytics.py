@@ -17,6 +17,11 @@ def price_by_location_day(spark: SparkSession, root: str) -> DataFrame:
     return AN.price_by_location_day(observations(spark, root))
 
 
+def price_by_room_type(spark: SparkSession, root: str) -> DataFrame:
+    """Price level of each listing type per location and month."""
+    return AN.price_by_room_type(observations(spark, root))
+
+
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return AN.approx_price_quantiles(observations(spark, root))
 

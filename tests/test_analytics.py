@@ -161,3 +161,15 @@ def test_listing_first_seen(spark):
     for (loc, lid), g in p.groupby(["location_alias", "listing_id"]):
         want.append((loc, int(lid), g.ds_date.min(), g.ds_date.max(), g.ds_date.nunique(), len(g)))
     assert got == as_set(want)
+
+
+def test_price_by_room_type(spark):
+    sdf, pdf = frames(spark)
+    got = as_set(AN.price_by_room_type(sdf).collect())
+    p = pdf[pdf.price.notna()].copy()
+    p["month"] = p.ds_date.map(lambda d: d.replace(day=1))
+    want = []
+    for (loc, month, typ), g in p.groupby(["location_alias", "month", "type"], dropna=False):
+        typ = None if typ != typ else typ
+        want.append((loc, month, typ, g.listing_id.dropna().nunique(), len(g), g.price.min(), g.price.mean(), g.price.max()))
+    assert got == as_set(want)

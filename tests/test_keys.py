@@ -36,6 +36,7 @@ KEYS = {
     snapshots.compare_capture_days: ["line_no", "column"],
     analytics.price_by_location_day: ["location_alias", "search_filter", "ds_date"],
     analytics.listing_first_seen: ["location_alias", "listing_id"],
+    analytics.price_by_room_type: ["location_alias", "month", "type"],
     analytics.approx_price_quantiles: ["location_alias", "month"],
     analytics.distinct_listings_per_location: ["location_alias", "ds_date"],
     analytics.amenity_prevalence: ["location_alias", "amenity"],
