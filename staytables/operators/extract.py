@@ -26,7 +26,8 @@ import re
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -317,6 +318,44 @@ def spread_pages(pages: DataFrame) -> tuple[DataFrame, bool]:
     return pages.repartition(target, "page_id"), True
 
 
+# Later copies of a page are dropped before tokenizing by a broadcast
+# anti-join when there are at most this many page rows to drop (about 100
+# bytes each); beyond it, copies are removed on the card rows instead.
+MAX_COPY_ROWS = 1_000_000
+
+
+def drop_later_copies(pages: DataFrame, keep: list[str]) -> DataFrame | None:
+    """``pages[keep + html]`` without the rows that repeat an earlier row's page_id.
+
+    Rows sharing a page_id are repeated rows, so which one is kept does not
+    change the cards; the first (by file path, then row index) is kept
+    whatever task reads it. Finding repeated page_ids reads only page ids
+    and file positions, not HTML, and shuffles only page ids. The rows to
+    drop are a size-checked set broadcast into an anti-join, so HTML is not
+    shuffled. Returns None when the rows carry no file identity (not read
+    from Parquet files) or there are more than ``MAX_COPY_ROWS`` rows to drop.
+    """
+    try:
+        ident = pages.select(
+            "page_id", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+        )
+    except AnalysisException:
+        return None
+    repeated = ident.groupBy("page_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    extra = repeated.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("rows")).first()["rows"]
+    if extra > MAX_COPY_ROWS:
+        return None
+    rows = pages.select(*keep, "html", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    if extra == 0:
+        return rows.drop("_file", "_row")
+    copies = ident.join(F.broadcast(repeated.select(F.col("page_id").alias("_pid"))), F.col("page_id").eqNullSafe(F.col("_pid")))
+    first = Window.partitionBy("_pid").orderBy("_file", "_row")
+    later = copies.select("_pid", "_file", "_row", F.row_number().over(first).alias("_k")).where(F.col("_k") > 1)
+    later = later.select(F.col("_pid"), F.col("_file").alias("_lfile"), F.col("_row").alias("_lrow"))
+    cond = rows["page_id"].eqNullSafe(later["_pid"]) & (rows["_file"] == later["_lfile"]) & (rows["_row"] == later["_lrow"])
+    return rows.join(F.broadcast(later), cond, "left_anti").drop("_file", "_row")
+
+
 def extract_cards(
     pages: DataFrame,
     keep: list[str] | None = None,
@@ -328,9 +367,11 @@ def extract_cards(
 
     ``keep`` lists page columns carried onto every card (``page_id`` always is).
     Cards of copies of one ``page_id`` are kept once. When the pages were
-    spread by ``page_id`` the tokenizer skips copies itself; otherwise copies
-    are removed after extraction by a hash aggregate over the small card
-    rows (copies are equal, so equal cards), so raw HTML is never shuffled.
+    spread by ``page_id`` the tokenizer skips copies itself. Otherwise later
+    copies are dropped before tokenizing (:func:`drop_later_copies`), or,
+    when that is not possible, removed after extraction by a hash aggregate
+    over the card rows (copies are equal, so equal cards). Raw HTML is never
+    shuffled.
     """
     fields = FIELD_SELECTORS if fields is None else fields
     keep = ["page_id"] + [c for c in (keep or []) if c != "page_id"]
@@ -341,12 +382,18 @@ def extract_cards(
         + [T.StructField("card_pos", T.IntegerType())]
         + [T.StructField(f"f{i}", T.StringType()) for i in range(len(sel))]
     )
-    narrow = pages.select(*keep, "html").where(F.col("html").isNotNull() & (F.length("html") > 0))
+    has_html = F.col("html").isNotNull() & (F.length("html") > 0)
+    narrow = pages.select(*keep, "html").where(has_html)
     spread, together = spread_pages(narrow)
     skip = dedupe and together
+    dedupe_cards = dedupe and not together
+    if dedupe_cards and not pages.isStreaming:
+        unique = drop_later_copies(pages, keep)
+        if unique is not None:
+            spread, dedupe_cards = unique.where(has_html), False
     raw = spread.mapInArrow(lambda it: _card_batches(it, keep, card, sel, skip), out_schema)
     cards = raw.select(*keep, "card_pos", *[F.col(f"f{i}").alias(name) for i, name in enumerate(fields)])
-    if dedupe and not together:
+    if dedupe_cards:
         cards = cards.distinct()
     return cards
 

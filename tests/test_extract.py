@@ -1,6 +1,7 @@
 """Card and banner extraction from HTML."""
 
 import duckdb
+from pyspark.sql import functions as F
 from html_reference import reference_parse_page
 from pages import card_html, page_html, pages_frame, ts
 
@@ -111,3 +112,30 @@ def test_spark_extraction_dedupes_copies_and_numbers_cards(spark):
     facts = {r.page_id: (r.banner_text, r.n_cards) for r in extract_page_facts(pages_frame(spark, rows)).collect()}
     assert facts[10] == ("1 – 20 of 41 places to stay", 3)
     assert facts[11] == (None, 0) and facts[12] == (None, 0)
+
+
+def test_copies_dropped_before_tokenizing_on_many_file_input(spark, odd, tmp_path):
+    """A page table spread over many files takes the path for large inputs
+    (later copies dropped by a broadcast anti-join); it must give the same
+    cards as the co-located path on the one-file table."""
+    from staytables.operators.extract import drop_later_copies
+    from staytables.sources.tables import read_pages
+
+    one_file = read_pages(spark, f"{odd}/captured_pages.parquet")
+    many = str(tmp_path / "pages")
+    one_file.repartition(24).write.parquet(many)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        spread = read_pages(spark, many)
+        assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        kept = drop_later_copies(spread, ["page_id"])
+        assert kept is not None
+        ids = [r.page_id for r in kept.select("page_id").collect()]
+        assert len(ids) == len(set(ids))
+        got = extract_cards(spread, keep=["location_alias", "page_no"]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = extract_cards(one_file, keep=["location_alias", "page_no"]).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
+    assert len(got) == len({(r.page_id, r.card_pos) for r in got})
