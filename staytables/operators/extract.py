@@ -332,8 +332,9 @@ def drop_later_copies(pages: DataFrame, keep: list[str]) -> DataFrame | None:
     whatever task reads it. Finding repeated page_ids reads only page ids
     and file positions, not HTML, and shuffles only page ids. The rows to
     drop are a size-checked set broadcast into an anti-join, so HTML is not
-    shuffled. Returns None when the rows carry no file identity (not read
-    from Parquet files) or there are more than ``MAX_COPY_ROWS`` rows to drop.
+    shuffled. The size check runs one job over the ids when this is called.
+    Returns None when the rows carry no file identity (not read from
+    Parquet files) or there are more than ``MAX_COPY_ROWS`` rows to drop.
     """
     try:
         ident = pages.select(
