@@ -7,8 +7,9 @@ micro-batches that did not commit are replayed. ``availableNow`` triggers
 process everything present and then stop.
 
 Copies of a page (same ``page_id``) are dropped by streaming deduplication
-on ``page_id`` before extraction, so a page counts once whichever
-micro-batch its copies arrive in. Late pages need no watermark: nothing is
+on ``page_id``, so a page counts once whichever micro-batch its copies
+arrive in: before extraction for the card jobs, after it for the page
+counts. Late pages need no watermark: nothing is
 keyed on event time except the per-day counts, whose state is one row per
 location-day.
 """
@@ -78,12 +79,14 @@ def capture_counts_stream(
 ) -> None:
     """Running pages and cards per location and capture day.
 
-    The aggregate keeps one state row per location-day; every micro-batch
+    Each page row is reduced to its card count first; copies (equal rows)
+    are then dropped on those small rows, so no HTML is shuffled. The
+    aggregate keeps one state row per location-day; every micro-batch
     writes the complete result table for its batch id, so a replayed batch
     rewrites the same files.
     """
-    pages = _unique_pages(read_page_stream(spark, source, max_files_per_trigger))
-    facts = extract_page_facts(pages, keep=["location_alias", "ds"])
+    pages = read_page_stream(spark, source, max_files_per_trigger)
+    facts = _unique_pages(extract_page_facts(pages, keep=["location_alias", "ds"]))
     counts = facts.groupBy("location_alias", F.to_date("ds").alias("ds_date")).agg(
         F.count(F.lit(1)).alias("pages"), F.sum("n_cards").cast("bigint").alias("cards")
     )
