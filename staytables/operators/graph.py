@@ -1,11 +1,11 @@
-"""Connected groups of locations that share listings.
+"""Connected groups of a graph, and of locations that share listings.
 
 Two locations are linked when some listing was observed under both. Links
 are built as a star per listing (its smallest location to each other one),
-never as all pairs, and the groups are found by iterative minimum-label
-propagation: every location repeatedly takes the smallest label among itself
-and its neighbours until nothing changes. Each round's labels are
-checkpointed to the shared checkpoint folder, so lineage stays short.
+never as all pairs. Groups are found by passing the smallest label along
+the links and then letting every vertex take the label of its label, which
+halves long chains in each round. Each round's labels are checkpointed to the
+shared checkpoint folder, so lineage stays short.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staytables.session import checkpoint_root
+
 
 def location_links(obs: DataFrame) -> DataFrame:
     """Undirected links (src, dst) between locations sharing a listing."""
@@ -23,22 +25,24 @@ def location_links(obs: DataFrame) -> DataFrame:
     return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_groups(vertices: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(vertex, group) where group is the smallest vertex of its connected component."""
-    spark = vertices.sparkSession
-    from staytables.session import checkpoint_root
+def connected_groups(vertices: DataFrame, links: DataFrame) -> DataFrame:
+    """(vertex, group) where group is the smallest vertex of its connected component.
 
-    checkpoint_root(spark)
-    labels = vertices.select(F.col("vertex"), F.col("vertex").alias("group")).checkpoint()
+    Links must be given in both directions. Rounds go on until no label changes.
+    """
+    checkpoint_root(vertices.sparkSession)
     links = links.where(F.col("src") != F.col("dst")).checkpoint()
-    for _ in range(max_rounds):
-        offers = links.join(labels, links["src"] == labels["vertex"]).select(F.col("dst").alias("vertex"), "group")
-        best = labels.unionByName(offers).groupBy("vertex").agg(F.min("group").alias("group")).checkpoint()
-        changed = best.join(labels.withColumnRenamed("group", "old"), "vertex").where(F.col("group") != F.col("old")).limit(1).count()
-        labels = best
-        if changed == 0:
-            break
-    return labels
+    offers = links.groupBy(F.col("src").alias("vertex")).agg(F.min("dst").alias("offer"))
+    labels = vertices.join(offers, "vertex", "left").select("vertex", F.least("vertex", "offer").alias("group")).checkpoint()
+    while True:
+        known = labels.select(F.col("vertex").alias("src"), "group")
+        offers = links.join(known, "src").groupBy(F.col("dst").alias("vertex")).agg(F.min("group").alias("offer"))
+        near = labels.join(offers, "vertex", "left").select("vertex", F.col("group").alias("old"), F.least("group", "offer").alias("group"))
+        above = labels.select(F.col("vertex").alias("group"), F.col("group").alias("above"))
+        labels = near.join(above, "group", "left").select("vertex", "old", F.least("group", "above").alias("group")).checkpoint()
+        if labels.where(F.col("group") != F.col("old")).isEmpty():
+            return labels.select("vertex", "group")
+        labels = labels.select("vertex", "group")
 
 
 def location_overlap_groups(locations: DataFrame, obs: DataFrame) -> DataFrame:
