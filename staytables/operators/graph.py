@@ -25,21 +25,28 @@ def location_links(obs: DataFrame) -> DataFrame:
     return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
+def settled(rows: DataFrame, rows_per_part: int = 200_000) -> DataFrame:
+    """The rows checkpointed, in as few partitions as their number needs."""
+    rows = rows.checkpoint()
+    return rows.coalesce(max(1, -(-rows.count() // rows_per_part)))
+
+
 def connected_groups(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """(vertex, group) where group is the smallest vertex of its connected component.
 
     Links must be given in both directions. Rounds go on until no label changes.
     """
     checkpoint_root(vertices.sparkSession)
-    links = links.where(F.col("src") != F.col("dst")).checkpoint()
+    links = settled(links.where(F.col("src") != F.col("dst")))
     offers = links.groupBy(F.col("src").alias("vertex")).agg(F.min("dst").alias("offer"))
-    labels = vertices.join(offers, "vertex", "left").select("vertex", F.least("vertex", "offer").alias("group")).checkpoint()
+    labels = vertices.join(offers, "vertex", "left").select("vertex", F.least("vertex", "offer").alias("group"))
+    labels = settled(labels)
     while True:
         known = labels.select(F.col("vertex").alias("src"), "group")
         offers = links.join(known, "src").groupBy(F.col("dst").alias("vertex")).agg(F.min("group").alias("offer"))
         near = labels.join(offers, "vertex", "left").select("vertex", F.col("group").alias("old"), F.least("group", "offer").alias("group"))
         above = labels.select(F.col("vertex").alias("group"), F.col("group").alias("above"))
-        labels = near.join(above, "group", "left").select("vertex", "old", F.least("group", "above").alias("group")).checkpoint()
+        labels = settled(near.join(above, "group", "left").select("vertex", "old", F.least("group", "above").alias("group")))
         if labels.where(F.col("group") != F.col("old")).isEmpty():
             return labels.select("vertex", "group")
         labels = labels.select("vertex", "group")
