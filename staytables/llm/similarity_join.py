@@ -31,10 +31,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staytables.llm.text import mix64, texts_of
-from staytables.operators.graph import connected_groups
+from staytables.operators.graph import connected_groups, settled
 from staytables.session import checkpoint_root
 
 WORDS = 5
+#: Fewest bits of a bitmap; larger sets have two to four bits a shingle.
 BITS = 2048
 FANOUT = 8
 SAMPLE_ROWS = 5000
@@ -90,8 +91,9 @@ def prefix_size(n: int) -> int:
 
 def signature(shingles: np.ndarray) -> bytes:
     """Bitmap with a bit for each shingle's hash."""
-    bits = np.zeros(BITS, bool)
-    bits[shingles & (BITS - 1)] = True
+    width = max(BITS, 1 << (2 * len(shingles) - 1).bit_length()) if len(shingles) else BITS
+    bits = np.zeros(width, bool)
+    bits[shingles & (width - 1)] = True
     return np.packbits(bits).tobytes()
 
 
@@ -193,14 +195,39 @@ def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _links(pairs: DataFrame, docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The pairs of nodes (a, b) whose sets are similar enough, compared exactly. ids: (node, doc_id)."""
-    pairs = pairs.checkpoint()
+    pairs = settled(pairs)
     used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = _sets(docs, ids.join(used, "node", "left_semi").select("doc_id")).checkpoint()
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     both = pairs.join(left, "a").join(right, "b")
     common = F.size(F.array_intersect("left", "right"))
-    return both.where(7 * common >= 3 * (F.size("left") + F.size("right"))).select("a", "b").checkpoint()
+    return settled(both.where(7 * common >= 3 * (F.size("left") + F.size("right"))).select("a", "b"))
+
+
+def _folded(bits: np.ndarray, width: int) -> np.ndarray:
+    """A bitmap narrowed to `width` numbers of 64 bits."""
+    while len(bits) > width:
+        bits = bits[:len(bits) // 2] | bits[len(bits) // 2:]
+    return bits
+
+
+def _possible(pairs: DataFrame, bits: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose bitmaps leave room for a link. bits: (node, n, bits)."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for n, m, left, right in zip(*(batch[c].to_pylist() for c in ("a_n", "b_n", "a_bits", "b_bits"))):
+                left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+                width = min(len(left), len(right))
+                left, right = _folded(left, width), _folded(right, width)
+                extra = min(n - int(np.bitwise_count(left).sum()), m - int(np.bitwise_count(right).sum()))
+                keep.append(7 * (int(np.bitwise_count(left & right).sum()) + extra) >= 3 * (n + m))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    side = lambda c: bits.select(F.col("node").alias(c), F.col("n").alias(f"{c}_n"), F.col("bits").alias(f"{c}_bits"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
 
 
 class SignatureTree:
@@ -253,11 +280,17 @@ def _tree_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def search(table: pa.Table) -> Iterator[pa.RecordBatch]:
         node, n, place, group = (table[c].to_numpy() for c in ("node", "n", "place", "group"))
-        bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(len(node), -1)
-        for x, y in SignatureTree(bits, n.astype(np.int64), group).pairs():
-            keep = 7 * np.minimum(n[x] - place[x], n[y] - place[y]) >= 3 * (n[x] + n[y])
-            a, b = node[x[keep]], node[y[keep]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+        maps = [np.frombuffer(b, np.uint64) for b in table["bits"].to_pylist()]
+        widths = np.array([len(m) for m in maps])
+        # Sets that may link differ in width by one step at most; the wider map is folded.
+        for width in np.unique(widths):
+            at = np.flatnonzero((widths == width) | (widths == 2 * width))
+            bits = np.stack([_folded(maps[i], width) for i in at])
+            for x, y in SignatureTree(bits, n[at].astype(np.int64), group[at]).pairs():
+                x, y = at[x], at[y]
+                keep = (7 * np.minimum(n[x] - place[x], n[y] - place[y]) >= 3 * (n[x] + n[y])) & ((widths[x] == width) | (widths[y] == width))
+                a, b = node[x[keep]], node[y[keep]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     held: pa.Table | None = None
     for batch in batches:
@@ -272,6 +305,11 @@ def _tree_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from search(held)
 
 
+def _bits(profiles: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, n, bits) of the given nodes, once each."""
+    return profiles.select("node", "n", "bits").join(nodes.distinct(), "node", "left_semi").dropDuplicates(["node"])
+
+
 def _groups(links: DataFrame) -> DataFrame:
     """(node, group) of every linked node."""
     both = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
@@ -302,7 +340,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ids = known.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     others = shared.where("node != hub")
     stars = others.where(_may_link("n", "place", "hub_n", "hub_place")).select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    links = _links(stars.distinct(), docs, ids)
+    stars = settled(stars.distinct())
+    links = _links(_possible(stars, _bits(known, stars.select(F.explode(F.array("a", "b")).alias("node")))), docs, ids)
     groups = _groups(links)
 
     # Hubs are done with. Of the others, a list keeps what may link with its largest or smallest.
@@ -314,9 +353,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.min("group").alias("least"), F.max("group").alias("most"), F.max("room").alias("most_room"), F.min("n").alias("least_n")
     ).where("least != most")
     lists = grouped.join(mixed, "shingle").where("most_room >= 3 * n and room >= 3 * least_n").select("shingle", "node", "n", "place", "group")
-    bits = known.select("node", "bits").join(lists.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
     pairs = (
-        lists.join(bits, "node").repartition("shingle").sortWithinPartitions("shingle", "n", "node")
+        lists.join(_bits(known, lists.select("node")).select("node", "bits"), "node").repartition("shingle").sortWithinPartitions("shingle", "n", "node")
         .mapInArrow(_tree_pairs, "a long, b long").distinct()
     )
     more = _links(pairs, docs, ids)
