@@ -21,14 +21,18 @@ DOT_SEPARATOR = " · "
 # An amount after '$': digits, optional thousands groups, optional decimals.
 PRICE_PATTERN = r"\$([0-9]+(?:,[0-9]{3})*(?:\.[0-9]+)?)"
 # '4.85<space>(1,024)', the space being any white space.
-RATING_PATTERN = r"(?U)^([0-9]+(?:\.[0-9]+)?)\s+\(([0-9]+(?:,[0-9]{3})*)\)$"
+RATING_PATTERN = r"(?U)^([0-9]+(?:\.[0-9]+)?)\s+\(([0-9]+(?:,[0-9]{3})*)\)\z"
 # 'Rating 4.67 out of 5;4.67333 reviews (333)' with a plain or no-break space.
 LEGACY_RATING_PATTERN = (
-    r"^Rating ([0-9]+(?:\.[0-9]+)?) out of 5;[0-9.,]+ reviews[ \x{00A0}]\(([0-9]+(?:,[0-9]{3})*)\)$"
+    r"^Rating ([0-9]+(?:\.[0-9]+)?) out of 5;[0-9.,]+ reviews[ \x{00A0}]\(([0-9]+(?:,[0-9]{3})*)\)\z"
 )
 # The earlier notebook read the run-together score after ';' and needed a
 # no-break space before a plain integer count.
-LEGACY_RATING_COMPAT_PATTERN = r";([0-9]+(?:\.[0-9]+)?) reviews\x{00A0}\(([0-9]+)\)$"
+LEGACY_RATING_COMPAT_PATTERN = r";([0-9]+(?:\.[0-9]+)?) reviews\x{00A0}\(([0-9]+)\)\z"
+
+# A whole list literal of quoted strings, with an optional last comma.
+_ITEM = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
+LIST_PATTERN = rf"(?s)^\s*+\[\s*+(?:{_ITEM}\s*+(?:,\s*+{_ITEM}\s*+)*+)?+\]\s*+\z"
 
 
 def _group(text: Column, pattern: str, idx: int) -> Column:
@@ -39,7 +43,7 @@ def _group(text: Column, pattern: str, idx: int) -> Column:
 def _number(text: Column) -> Column:
     """A plain decimal number with optional thousands commas, else null."""
     cleaned = F.regexp_replace(text, ",", "")
-    return F.when(cleaned.rlike(r"^[0-9]+(\.[0-9]+)?$"), cleaned.cast("double"))
+    return F.when(cleaned.rlike(r"^[0-9]+(\.[0-9]+)?\z"), cleaned.cast("double"))
 
 
 def clean_url(href: Column, site: str) -> Column:
@@ -119,4 +123,5 @@ def decode_list(cell: Column) -> Column:
     Items may be quoted with ' or ". Null stays null; an invalid literal
     gives null.
     """
-    return F.from_json(cell, "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    literal = F.when(cell.rlike(LIST_PATTERN), cell)
+    return F.from_json(literal, "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})

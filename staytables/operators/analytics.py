@@ -255,8 +255,11 @@ def _latest_order(df: DataFrame) -> Column:
     """Ascending key whose minimum is the latest observation: greatest ds, then
     greatest page_id, smallest search_filter, smallest card_pos, nulls last."""
     big = F.lit(9223372036854775807)
+    # Local clock time as a number, without a time zone.
+    minutes = (F.unix_date(F.to_date("ds")).cast("long") * 24 + F.hour("ds")) * 60 + F.minute("ds")
+    micros = minutes * 60_000_000 + (F.extract(F.lit("SECOND"), F.col("ds")) * 1_000_000).cast("long")
     return F.struct(
-        (-F.unix_micros(F.col("ds").cast("timestamp"))).alias("k_ds"),
+        (-micros).alias("k_ds"),
         F.coalesce(-F.col("page_id"), big).alias("k_page"),
         F.col("search_filter").isNull().alias("k_sf_null"),
         F.col("search_filter").alias("k_sf"),

@@ -26,11 +26,11 @@ import re
 from html import unescape
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+
 @dataclass(frozen=True)
 class Selector:
     """Which element a field comes from: ``tag.cls``, its ``nth`` match, and
@@ -93,7 +93,6 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _ATTR = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
-_CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
 def _attribute(attr_text: str, name: str) -> str | None:
@@ -109,13 +108,9 @@ def _attribute(attr_text: str, name: str) -> str | None:
 
 
 def _classes(attr_text: str) -> list[str]:
-    m = _CLASS.search(attr_text)
-    if m is None:
+    if "class" not in attr_text.lower():
         return []
-    value = m.group(1)
-    if value is None:
-        value = m.group(2) if m.group(2) is not None else m.group(3)
-    return unescape(value).split()
+    return (_attribute(attr_text, "class") or "").split()
 
 
 class _PageTokenizer:
@@ -269,92 +264,41 @@ def _column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return batch.column(batch.schema.get_field_index(name))
 
 
-def _card_batches(
-    batches: Iterator[pa.RecordBatch], keep: list[str], card: Selector, fields: list[Selector], skip_seen: bool = False
-):
-    """Card rows of each page; with ``skip_seen`` a page_id already tokenized
-    in this task is skipped (copies were routed to the same task)."""
-    names = keep + ["card_pos"] + [f"f{i}" for i in range(len(fields))]
-    seen: set = set()
+def _card_batches(batches: Iterator[pa.RecordBatch], keep: list[str], card: Selector, fields: list[Selector]):
+    """One small row per page with cards: the kept columns and the list of its cards."""
+    names = [f"f{i}" for i in range(len(fields))]
     for batch in batches:
-        html_col = _column(batch, "html").to_pylist()
-        ids = _column(batch, "page_id").to_pylist()
-        kept = [_column(batch, c).to_pylist() for c in keep]
-        out_keep: list[list] = [[] for _ in keep]
-        out_pos: list[int] = []
-        out_fields: list[list] = [[] for _ in fields]
-        for r, html in enumerate(html_col):
-            if skip_seen:
-                if ids[r] in seen:
-                    continue
-                seen.add(ids[r])
+        pages: list[int] = []
+        offsets = [0]
+        values: list[list] = [[] for _ in fields]
+        for r, html in enumerate(_column(batch, "html").to_pylist()):
             cards, _ = parse_page(html, card, fields, [])
-            for pos, values in enumerate(cards):
-                for k, col in enumerate(kept):
-                    out_keep[k].append(col[r])
-                out_pos.append(pos)
-                for j, v in enumerate(values):
-                    out_fields[j].append(v)
-        arrays = [pa.array(c, type=batch.schema.field(keep[k]).type) for k, c in enumerate(out_keep)]
-        arrays.append(pa.array(out_pos, type=pa.int32()))
-        arrays += [pa.array(c, type=pa.string()) for c in out_fields]
-        yield pa.RecordBatch.from_arrays(arrays, names=names)
-
-
-def spread_pages(pages: DataFrame) -> tuple[DataFrame, bool]:
-    """Give small page inputs enough partitions to use every core.
-
-    Tokenizing is CPU-bound and per page. A large input already has one
-    split per file block, so it is left as it is (no HTML shuffle); an input
-    with fewer splits than the default parallelism is hash-partitioned by
-    ``page_id``, which is deterministic on retry and puts all copies of a
-    page in one task. Returns the pages and whether they were so partitioned.
-    """
-    if pages.isStreaming:
-        return pages, False
-    target = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= target:
-        return pages, False
-    return pages.repartition(target, "page_id"), True
-
-
-# Later copies of a page are dropped before tokenizing by a broadcast
-# anti-join when there are at most this many page rows to drop (about 100
-# bytes each); beyond it, copies are removed on the card rows instead.
-MAX_COPY_ROWS = 1_000_000
-
-
-def drop_later_copies(pages: DataFrame, keep: list[str]) -> DataFrame | None:
-    """``pages[keep + html]`` without the rows that repeat an earlier row's page_id.
-
-    Rows sharing a page_id are repeated rows, so which one is kept does not
-    change the cards; the first (by file path, then row index) is kept
-    whatever task reads it. Finding repeated page_ids reads only page ids
-    and file positions, not HTML, and shuffles only page ids. The rows to
-    drop are a size-checked set broadcast into an anti-join, so HTML is not
-    shuffled. The size check runs one job over the ids when this is called.
-    Returns None when the rows carry no file identity (not read from
-    Parquet files) or there are more than ``MAX_COPY_ROWS`` rows to drop.
+            if not cards:
+                continue
+            for found in cards:
+                for column, value in zip(values, found):
+                    column.append(value)
+            pages.append(r)
+            offsets.append(len(values[0]))
+        structs = pa.StructArray.from_arrays([pa.array(c, type=pa.string()) for c in values], names=names)
+        cards = pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), structs)
+        arrays = [_column(batch, c).take(pa.array(pages, type=pa.int64())) for c in keep]
+        yield pa.RecordBatch.from_arrays([*arrays, cards], names=[*keep, "cards"])
+
+
+#: Session setting that asks for pages to be dealt to so many tasks before they are tokenized.
+PAGE_PARTITIONS = "spark.staytables.pagePartitions"
+
+
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """The pages as they are read, or dealt out by page_id where the session asks for it.
+
+    Tokenizing is bound by the processor, and an input of few large splits
+    leaves cores idle. Dealing it out shuffles raw HTML, so it is the
+    caller's choice; streams are never dealt out.
     """
-    try:
-        ident = pages.select(
-            "page_id", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
-        )
-        repeated = ident.groupBy("page_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        extra = repeated.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("rows")).first()["rows"]
-    except AnalysisException:
-        return None
-    if extra > MAX_COPY_ROWS:
-        return None
-    rows = pages.select(*keep, "html", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    if extra == 0:
-        return rows.drop("_file", "_row")
-    copies = ident.join(F.broadcast(repeated.select(F.col("page_id").alias("_pid"))), F.col("page_id").eqNullSafe(F.col("_pid")))
-    first = Window.partitionBy("_pid").orderBy("_file", "_row")
-    later = copies.select("_pid", "_file", "_row", F.row_number().over(first).alias("_k")).where(F.col("_k") > 1)
-    later = later.select(F.col("_pid"), F.col("_file").alias("_lfile"), F.col("_row").alias("_lrow"))
-    cond = rows["page_id"].eqNullSafe(later["_pid"]) & (rows["_file"] == later["_lfile"]) & (rows["_row"] == later["_lrow"])
-    return rows.join(F.broadcast(later), cond, "left_anti").drop("_file", "_row")
+    asked = pages.sparkSession.conf.get(PAGE_PARTITIONS, None)
+    return pages.repartition(int(asked), "page_id") if asked and not pages.isStreaming else pages
 
 
 def extract_cards(
@@ -367,36 +311,22 @@ def extract_cards(
     """Flatten pages into one row per listing card, in document order.
 
     ``keep`` lists page columns carried onto every card (``page_id`` always is).
-    Cards of copies of one ``page_id`` are kept once. When the pages were
-    spread by ``page_id`` the tokenizer skips copies itself. Otherwise later
-    copies are dropped before tokenizing (:func:`drop_later_copies`), or,
-    when that is not possible, removed after extraction by a hash aggregate
-    over the card rows (copies are equal, so equal cards). Raw HTML is never
-    shuffled.
+    Each page becomes one small row holding its cards; copies of a
+    ``page_id`` are dropped on these rows and the cards then spread out.
+    This holds for tables and streams of any size, and raw HTML is not
+    shuffled. ``dedupe=False`` keeps the cards of every copy.
     """
     fields = FIELD_SELECTORS if fields is None else fields
     keep = ["page_id"] + [c for c in (keep or []) if c != "page_id"]
-    sel = list(fields.values())
-    in_schema = pages.select(*keep).schema
-    out_schema = T.StructType(
-        list(in_schema.fields)
-        + [T.StructField("card_pos", T.IntegerType())]
-        + [T.StructField(f"f{i}", T.StringType()) for i in range(len(sel))]
-    )
-    has_html = F.col("html").isNotNull() & (F.length("html") > 0)
-    narrow = pages.select(*keep, "html").where(has_html)
-    spread, together = spread_pages(narrow)
-    skip = dedupe and together
-    dedupe_cards = dedupe and not together
-    if dedupe_cards and not pages.isStreaming:
-        unique = drop_later_copies(pages, keep)
-        if unique is not None:
-            spread, dedupe_cards = unique.where(has_html), False
-    raw = spread.mapInArrow(lambda it: _card_batches(it, keep, card, sel, skip), out_schema)
-    cards = raw.select(*keep, "card_pos", *[F.col(f"f{i}").alias(name) for i, name in enumerate(fields)])
-    if dedupe_cards:
-        cards = cards.distinct()
-    return cards
+    selectors = list(fields.values())
+    card_type = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(len(selectors))])
+    schema = T.StructType([*pages.select(*keep).schema.fields, T.StructField("cards", T.ArrayType(card_type))])
+    narrow = spread_pages(pages.select(*keep, "html").where(F.length("html") > 0))
+    found = narrow.mapInArrow(lambda it: _card_batches(it, keep, card, selectors), schema)
+    if dedupe:
+        found = found.dropDuplicates(["page_id"])
+    cards = found.select(*keep, F.posexplode("cards").alias("card_pos", "card"))
+    return cards.select(*keep, "card_pos", *[F.col(f"card.f{i}").alias(name) for i, name in enumerate(fields)])
 
 
 def _fact_batches(batches: Iterator[pa.RecordBatch], keep: list[str], banner: Selector, card: Selector):
@@ -431,5 +361,5 @@ def extract_page_facts(
         list(in_schema.fields)
         + [T.StructField("banner_text", T.StringType()), T.StructField("n_cards", T.IntegerType())]
     )
-    narrow, _ = spread_pages(pages.select(*keep, "html"))
+    narrow = spread_pages(pages.select(*keep, "html"))
     return narrow.mapInArrow(lambda it: _fact_batches(it, keep, banner, card), schema)

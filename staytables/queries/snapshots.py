@@ -9,6 +9,7 @@ from staytables.functions import fields as X
 from staytables.operators import snapshots as N
 from staytables.operators import vocabulary as V
 from staytables.plans.planning import search_plan
+from staytables.session import fresh_dir
 from staytables.sources.tables import Tables
 
 
@@ -105,6 +106,11 @@ def discover_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extend_amenity_flags(spark: SparkSession, root: str) -> DataFrame:
-    """The vocabulary extended with approved labels; refused approvals carry no position."""
+    """The vocabulary extended with approved labels; refused approvals carry no position.
+
+    Why approvals were refused is written beside the job's other reports.
+    """
     t = Tables(spark, root)
-    return V.extend_vocabulary(t.vocabulary(), t.approved()).select("position", "amenity", "column_name", "accepted")
+    extended = V.extend_vocabulary(t.vocabulary(), t.approved())
+    extended.where("not accepted").write.mode("overwrite").parquet(f"{fresh_dir(spark, 'vocabulary')}/refused_approvals")
+    return extended.select("position", "amenity", "column_name", "accepted")

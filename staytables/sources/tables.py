@@ -7,7 +7,6 @@ or a direct path, so the same jobs run on local folders or shared storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staytables import schema as S
 
@@ -96,13 +95,3 @@ class Tables:
 
     def vocabulary_list(self) -> list[tuple[str, str]]:
         return vocabulary_list(self.vocabulary())
-
-
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Page metadata (no html) once per page_id; copies of a page_id are equal."""
-    meta = [c for c in pages.columns if c != "html"]
-    return pages.select(*meta).dropDuplicates(["page_id"])
-
-
-def with_ds_date(df: DataFrame, ts: str = "ds") -> DataFrame:
-    return df.withColumn("ds_date", F.to_date(F.col(ts)))

@@ -8,8 +8,8 @@ process everything present and then stop.
 
 Copies of a page (same ``page_id``) are dropped by streaming deduplication
 on ``page_id``, so a page counts once whichever micro-batch its copies
-arrive in: before extraction for the card jobs, after it for the page
-counts. Late pages need no watermark: nothing is
+arrive in. This happens after extraction, on one small row per page, so
+raw HTML is never shuffled. Late pages need no watermark: nothing is
 keyed on event time except the per-day counts, whose state is one row per
 location-day.
 """
@@ -55,8 +55,8 @@ def ingest_stream(
     Card rows are clustered by location-day before the sink, so a
     micro-batch writes one file per location-day rather than one per task.
     """
-    pages = _unique_pages(read_page_stream(spark, source, max_files_per_trigger))
-    rows = O.listing_rows(extract_cards(pages, keep=C.PAGE_COLUMNS, dedupe=False), vocabulary, site)
+    pages = read_page_stream(spark, source, max_files_per_trigger)
+    rows = O.listing_rows(extract_cards(pages, keep=C.PAGE_COLUMNS), vocabulary, site)
     out = O.conform(rows, O.flag_columns(vocabulary)).repartition(*storage.PARTITION_COLUMNS)
     query = (
         out.writeStream.format("parquet")
@@ -71,7 +71,7 @@ def ingest_stream(
 
 def read_sink(spark: SparkSession, sink: str, vocabulary: list[tuple[str, str]]) -> DataFrame:
     """Rows committed to a stream sink (the commit log hides partial writes)."""
-    return O.conform(spark.read.parquet(sink), O.flag_columns(vocabulary))
+    return storage.read_observations(spark, sink, O.flag_columns(vocabulary))
 
 
 def capture_counts_stream(
@@ -138,25 +138,23 @@ def latest_listings_stream(
 
     Each micro-batch's rows are upserted into the table: the newest
     committed version is merged with the batch (a later observation wins,
-    see :func:`merge_latest`) and written as the version of that batch id.
-    A replayed batch id finds its version already committed and is skipped,
-    and because the merge is order-independent, arrival order does not
-    change the table.
+    see :func:`merge_latest`) and written as the next version. Merging a
+    batch twice changes nothing, so a replayed batch, or a fresh checkpoint
+    over an existing table, is simply merged again; arrival order does not
+    change the table either.
     """
-    pages = _unique_pages(read_page_stream(spark, source, max_files_per_trigger))
-    rows = O.listing_rows(extract_cards(pages, keep=C.PAGE_COLUMNS, dedupe=False), vocabulary, site)
+    pages = read_page_stream(spark, source, max_files_per_trigger)
+    rows = O.listing_rows(extract_cards(pages, keep=C.PAGE_COLUMNS), vocabulary, site)
     keyed = rows.select("listing_id", *AN.LATEST_COLUMNS, *AN.STATE_KEYS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        name = f"batch={batch_id:012d}"
         versions = committed_versions(spark, table)
-        if name in versions:
-            return
-        earlier = [v for v in versions if v < name]
         updates = AN.latest_state(batch)
-        if earlier:
-            updates = AN.merge_latest(spark.read.parquet(f"{table.rstrip('/')}/{earlier[-1]}"), updates)
-        updates.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{name}")
+        number = 0
+        if versions:
+            number = int(versions[-1].split("=")[1]) + 1
+            updates = AN.merge_latest(spark.read.parquet(f"{table.rstrip('/')}/{versions[-1]}"), updates)
+        updates.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={number:012d}")
 
     query = (
         keyed.writeStream.option("checkpointLocation", checkpoint)

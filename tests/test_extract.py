@@ -114,28 +114,34 @@ def test_spark_extraction_dedupes_copies_and_numbers_cards(spark):
     assert facts[11] == (None, 0) and facts[12] == (None, 0)
 
 
-def test_copies_dropped_before_tokenizing_on_many_file_input(spark, odd, tmp_path):
-    """A page table spread over many files takes the path for large inputs
-    (later copies dropped by a broadcast anti-join); it must give the same
-    cards as the co-located path on the one-file table."""
-    from staytables.operators.extract import drop_later_copies
+def test_copies_and_asked_partitions_do_not_change_cards(spark, odd, tmp_path):
+    """Copies in other files are dropped, and dealing pages out gives the same cards."""
+    from staytables.operators.extract import PAGE_PARTITIONS
     from staytables.sources.tables import read_pages
 
     one_file = read_pages(spark, f"{odd}/captured_pages.parquet")
     many = str(tmp_path / "pages")
     one_file.repartition(24).write.parquet(many)
-    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    want = sorted(map(tuple, extract_cards(one_file, keep=["location_alias", "page_no"]).collect()), key=repr)
+    assert len(want) == len({(r[0], r[3]) for r in want})
+    spark.conf.set(PAGE_PARTITIONS, "5")
     try:
-        spread = read_pages(spark, many)
-        assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-        kept = drop_later_copies(spread, ["page_id"])
-        assert kept is not None
-        ids = [r.page_id for r in kept.select("page_id").collect()]
-        assert len(ids) == len(set(ids))
-        got = extract_cards(spread, keep=["location_alias", "page_no"]).collect()
+        got = extract_cards(read_pages(spark, many), keep=["location_alias", "page_no"]).collect()
     finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
-    want = extract_cards(one_file, keep=["location_alias", "page_no"]).collect()
-    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
-    assert len(got) == len({(r.page_id, r.card_pos) for r in got})
+        spark.conf.unset(PAGE_PARTITIONS)
+    assert sorted(map(tuple, got), key=repr) == want
+
+
+def test_class_is_read_from_its_own_attribute_only():
+    from staytables.operators.extract import parse_page
+
+    cards, _ = parse_page('<div data-class="z" class="_8ssblpx"><a href="/rooms/5"></a></div><div data-class="_8ssblpx"></div>')
+    assert [c[0] for c in cards] == ["/rooms/5"]
+
+
+def test_html_is_read_before_the_first_shuffle(spark, odd, capsys):
+    from staytables.sources.tables import read_pages
+
+    extract_cards(read_pages(spark, f"{odd}/captured_pages.parquet")).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange") < plan.index("MapInArrow") and plan.count("Exchange") == 1

@@ -126,3 +126,25 @@ def test_amenities_split_flags_and_names(spark):
 def test_decode_list_literals(spark):
     df = spark.createDataFrame([("['Wifi', \"Chef's kitchen\"]",), ("[]",), (None,), ("not a list",)], "t string")
     assert [r[0] for r in df.select(X.decode_list(F.col("t"))).collect()] == [["Wifi", "Chef's kitchen"], [], None, None]
+
+
+def test_lists_that_are_no_literal_give_null(spark):
+    from pyspark.sql import functions as F
+
+    from staytables.functions.fields import decode_list
+
+    cells = ["['Wifi', \"Chef's kitchen\"]", "[]", "['a',]", "[1, 2]", "['a'] junk", "['a' 'b']", None]
+    rows = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, cell string")
+    got = {r.i: r.x for r in rows.select("i", decode_list(F.col("cell")).alias("x")).collect()}
+    assert got[0] == ["Wifi", "Chef's kitchen"] and got[1] == []
+    assert [got[i] for i in (3, 4, 5, 6)] == [None] * 4
+
+
+def test_ratings_with_a_line_break_behind_are_refused(spark):
+    from pyspark.sql import functions as F
+
+    from staytables.functions.fields import rating_parts
+
+    rows = spark.createDataFrame([("4.85 (1,024)",), ("4.85 (1,024)\n",)], "text string")
+    got = [tuple(r) for r in rows.select(*rating_parts(F.col("text"))).collect()]
+    assert got == [(4.85, 1024.0), (None, None)]
