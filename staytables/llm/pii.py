@@ -18,6 +18,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staytables.session import checkpoint_root
+
 #: Strict formats in the order in which they are listed. Each pattern starts at
 #: the beginning of a run or where the last match ended, so that long runs
 #: without a match are read once; loops do not give back what they took.
@@ -143,10 +145,12 @@ def _node(node: object) -> object:
 
 def fit_trees(docs: DataFrame, fit_rows: int, precision: float) -> BoostedTrees | None:
     """Learn from the candidates of about `fit_rows` documents; None if they are all alike."""
+    checkpoint_root(docs.sparkSession)
     total = docs.count()
     share = min(1_000_000, int(1_000_000 * fit_rows / max(total, 1)))
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    sample = with_candidates(docs.where((part < share) & F.col("text").rlike("[0-9@]")))
+    # Written first, so that spans are searched in the sampled texts only.
+    sample = with_candidates(docs.where((part < share) & F.col("text").rlike("[0-9@]")).checkpoint())
     rows = sample.select((part % 2).alias("part"), "text", "base", F.explode("loose").alias("span")).select(
         "part", format_features(F.col("span"), F.col("text")).alias("values"), _covered(F.col("span"), F.col("base")).cast("double").alias("label")
     ).persist()
