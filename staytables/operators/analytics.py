@@ -328,6 +328,10 @@ def room_type_mix(latest: DataFrame) -> DataFrame:
     return counts.select("location_alias", "type", "listings", (F.col("listings") / total).alias("share"))
 
 
+#: The unfiltered search and the one for superhosts.
+SUPERHOST_SEARCHES = ["", "super_hosts"]
+
+
 def superhost_share(obs: DataFrame) -> DataFrame:
     """Per location and day, listings of the unfiltered search also found by the superhost search."""
     per_listing = obs.groupBy("location_alias", "ds_date", "listing_id").agg(
@@ -340,3 +344,17 @@ def superhost_share(obs: DataFrame) -> DataFrame:
     )
     share = F.when(F.col("all_listings") > 0, F.col("superhost_listings") / F.col("all_listings"))
     return agg.select("location_alias", "ds_date", "all_listings", "superhost_listings", share.alias("share"))
+
+
+def filter_contradictions(obs: DataFrame, filters: DataFrame) -> DataFrame:
+    """Observations, counted, whose type names another room type than their search asked for.
+
+    A type names a room type by the whole words it begins with, in any case.
+    Types that name none, and searches without a room type, contradict nothing.
+    """
+    asked = F.regexp_extract("query", r"(?:^|&)room_types\[\]=([^&]*)", 1)
+    rooms = filters.select("search_filter", F.lower(F.substring_index(asked, " ", 1)).alias("asked")).where("asked != ''")
+    named = F.lower(F.regexp_extract("type", r"(?iU)^\s*(?:entire|(?:private|shared|hotel) room)\b", 0))
+    found = obs.where(F.col("listing_id").isNotNull()).withColumn("named", F.substring_index(F.trim(F.regexp_replace(named, r"(?U)\s+", " ")), " ", 1))
+    wrong = found.where("named != ''").join(rooms.distinct(), "search_filter").where("named != asked")
+    return wrong.groupBy("location_alias", "search_filter", "listing_id", "type").agg(F.count(F.lit(1)).alias("observations"))

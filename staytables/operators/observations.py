@@ -113,3 +113,26 @@ def conform_history(history: DataFrame, vocabulary: list[tuple[str, str]], keep_
 def append_observations(old: DataFrame, new: DataFrame) -> DataFrame:
     """Union by column name keeping every row; a side's missing columns are null."""
     return old.unionByName(new, allowMissingColumns=True)
+
+
+#: Searches that the first scraper really sent under two of its labels.
+SENT_SEARCHES = {"shared_rooms": "private_rooms", "private_room_super_hosts": "shared_room_super_hosts"}
+
+
+def repair_search_labels(stored: DataFrame) -> DataFrame:
+    """Early observations with the search that returned them; the stored label moves to ``stored_filter``.
+
+    Only a search's first page, its earliest ``ds`` of the day, came from a
+    filtered search; all later pages came from the unfiltered one.
+    """
+    rows = stored.withColumnRenamed("search_filter", "stored_filter").withColumn("_at", parse_ds(F.col("ds")))
+    keys = ["location_alias", "stored_filter", "_day"]
+    rows = rows.withColumn("_day", F.to_date("_at"))
+    starts = rows.groupBy(*keys).agg(F.min("_at").alias("first"))
+    same = [F.col(f"r.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+    joined = rows.alias("r").join(starts.alias("s"), same)
+    sent = F.col("r.stored_filter")
+    for label, search in SENT_SEARCHES.items():
+        sent = F.when(F.col("r.stored_filter") == label, search).otherwise(sent)
+    label = F.when(F.col("r._at") > F.col("s.first"), "").otherwise(sent)
+    return joined.select(*[F.col(f"r.{c}") for c in rows.columns if c not in ("_at", "_day")], label.alias("search_filter"))

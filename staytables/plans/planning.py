@@ -18,8 +18,6 @@ SEARCH_SITE = "https://www.example.com"
 # Listings per result page and the site's page cap for '300+' results.
 PER_PAGE = 20
 CAPPED_PAGES = 15
-# Dimension tables collected to the driver must stay below this many rows.
-MAX_DIMENSION_ROWS = 100_000
 
 # '{start} – {end} of {total} places to stay', with an en dash.
 BANNER_PATTERN = r"^(\S+) \x{2013} (\S+) of (\S+) places to stay$"
@@ -35,15 +33,6 @@ def location_catalog(locations: DataFrame, site: str = SEARCH_SITE) -> DataFrame
     )
 
 
-def _filters_literal(filters: DataFrame) -> F.Column:
-    rows = filters.select("search_filter", "query").limit(MAX_DIMENSION_ROWS + 1).collect()
-    if len(rows) > MAX_DIMENSION_ROWS:
-        raise ValueError("search filter table is too large to expand locations with")
-    return F.array(
-        *[F.struct(F.lit(r["search_filter"]).alias("search_filter"), F.lit(r["query"]).alias("query")) for r in rows]
-    )
-
-
 def search_alias(location_alias: F.Column, search_filter: F.Column) -> F.Column:
     """Location alias, plus '_' + label unless the label is empty."""
     return F.when(search_filter == "", location_alias).otherwise(F.concat(location_alias, F.lit("_"), search_filter))
@@ -52,10 +41,13 @@ def search_alias(location_alias: F.Column, search_filter: F.Column) -> F.Column:
 def search_plan(locations: DataFrame, filters: DataFrame, site: str = SEARCH_SITE) -> DataFrame:
     """Every location expanded into one row per search filter.
 
-    The filter table is a small fixed dimension; it is inlined as an array
-    literal and exploded, so the expansion is a projection rather than a join.
+    The filters are read once, as a scalar subquery holding all of them, and
+    exploded within each location's row.
     """
-    searches = locations.select("location_alias", "slug", F.explode(_filters_literal(filters)).alias("f"))
+    every = filters.agg(F.collect_list(F.struct("search_filter", "query"))).scalar()
+    searches = locations.select("location_alias", "slug", every.alias("filters")).select(
+        "location_alias", "slug", F.explode("filters").alias("f")
+    )
     base = F.concat(F.lit(site), F.lit("/s/"), F.col("slug"), F.lit("/homes"))
     query = F.col("f.query")
     url = F.when(query == "", base).otherwise(F.concat(base, F.lit("?"), query))

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 
 from staytables.operators import analytics as AN
 from staytables.operators import graph
-from staytables.queries.common import history_rows, observations, page_listing_rows
+from staytables.queries.common import early_rows, history_rows, observations, page_listing_rows
 from staytables.session import fresh_dir
 from staytables.sources.tables import Tables
 
 
+def _searches(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
+    """Observations of the named searches; pages of other searches are not read."""
+    return observations(spark, root, lambda table: table.where(F.col("search_filter").isin(names)))
+
+
 def price_by_location_day(spark: SparkSession, root: str) -> DataFrame:
     return AN.price_by_location_day(observations(spark, root))
 
@@ -48,7 +53,7 @@ def amenity_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_presence_changes(spark: SparkSession, root: str) -> DataFrame:
-    return AN.presence_changes(observations(spark, root))
+    return AN.presence_changes(_searches(spark, root, [""]))
 
 
 def price_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -99,4 +104,10 @@ def location_overlap_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def superhost_share(spark: SparkSession, root: str) -> DataFrame:
-    return AN.superhost_share(observations(spark, root))
+    return AN.superhost_share(_searches(spark, root, AN.SUPERHOST_SEARCHES))
+
+
+def filter_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Listings found by a room-type search whose type names another room type."""
+    rows = observations(spark, root).unionByName(early_rows(spark, root))
+    return AN.filter_contradictions(rows, Tables(spark, root).search_filters())

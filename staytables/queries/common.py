@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staytables.operators import observations as O
@@ -16,11 +18,17 @@ def cards(spark: SparkSession, root: str, keep: list[str] | None = None) -> Data
     return extract_page_cards(Tables(spark, root).pages(), keep=keep)
 
 
-def page_listing_rows(spark: SparkSession, root: str, keep_keys: bool = True) -> DataFrame:
-    """Typed observation rows of every card of every distinct page."""
+def _every_row(table: DataFrame) -> DataFrame:
+    return table
+
+
+def page_listing_rows(
+    spark: SparkSession, root: str, keep_keys: bool = True, pick: Callable[[DataFrame], DataFrame] = _every_row
+) -> DataFrame:
+    """Typed observation rows of every card of every distinct page that ``pick`` keeps."""
     t = Tables(spark, root)
     vocab = t.vocabulary_list()
-    rows = O.listing_rows(extract_page_cards(t.pages()), vocab)
+    rows = O.listing_rows(extract_page_cards(pick(t.pages())), vocab)
     return O.conform(rows, O.flag_columns(vocab), keep_keys=keep_keys)
 
 
@@ -29,6 +37,18 @@ def history_rows(spark: SparkSession, root: str, keep_keys: bool = True) -> Data
     return O.conform_history(t.history(), t.vocabulary_list(), keep_keys=keep_keys)
 
 
-def observations(spark: SparkSession, root: str) -> DataFrame:
-    """Observation rows from pages unioned with the conformed history, keys included."""
-    return page_listing_rows(spark, root).unionByName(history_rows(spark, root))
+def observations(spark: SparkSession, root: str, pick: Callable[[DataFrame], DataFrame] = _every_row) -> DataFrame:
+    """Observation rows from pages unioned with the conformed history, keys included.
+
+    ``pick`` narrows both tables before any page is tokenized; it may use the
+    columns they share, such as search_filter and location_alias.
+    """
+    t = Tables(spark, root)
+    history = O.conform_history(pick(t.history()), t.vocabulary_list(), keep_keys=True)
+    return page_listing_rows(spark, root, pick=pick).unionByName(history)
+
+
+def early_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Conformed observations of the first scraper version, labels as stored."""
+    t = Tables(spark, root)
+    return O.conform_history(t.early_history(), t.vocabulary_list(), keep_keys=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staytables.operators import observations as O
 from staytables.operators import sampling
 from staytables.queries.common import history_rows, page_listing_rows
+from staytables.session import fresh_dir
 from staytables.sources.tables import Tables
 
 
@@ -50,3 +51,13 @@ def slice_rows(spark: SparkSession, root: str, n: int = 5, offset: int = 0, from
     rows = Tables(spark, root).history().select("ds", "search_filter", "url", "title", "price")
     order = [O.parse_ds(F.col("ds")), F.col("url"), F.col("search_filter")]
     return sampling.slice_rows(rows, order, n, offset, from_end)
+
+
+def repair_search_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Relabel the first scraper's observations with the searches that returned them.
+
+    The relabelled table, all its columns included, is written to a fresh folder.
+    """
+    path = f"{fresh_dir(spark, 'early-history')}/relabelled"
+    O.repair_search_labels(Tables(spark, root).early_history()).write.parquet(path)
+    return spark.read.parquet(path).select("ds", "location_alias", "stored_filter", "search_filter", "url", "type", "price")

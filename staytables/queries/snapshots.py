@@ -111,6 +111,6 @@ def extend_amenity_flags(spark: SparkSession, root: str) -> DataFrame:
     Why approvals were refused is written beside the job's other reports.
     """
     t = Tables(spark, root)
-    extended = V.extend_vocabulary(t.vocabulary(), t.approved())
+    extended = V.extend_vocabulary(t.vocabulary(), t.approved()).checkpoint()
     extended.where("not accepted").write.mode("overwrite").parquet(f"{fresh_dir(spark, 'vocabulary')}/refused_approvals")
     return extended.select("position", "amenity", "column_name", "accepted")

@@ -93,5 +93,8 @@ class Tables:
     def history(self) -> DataFrame:
         return read_history(self.spark, self.path("listing_history"))
 
+    def early_history(self) -> DataFrame:
+        return read_history(self.spark, self.path("early_history"))
+
     def vocabulary_list(self) -> list[tuple[str, str]]:
         return vocabulary_list(self.vocabulary())
