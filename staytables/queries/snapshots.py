@@ -57,10 +57,16 @@ def snapshot_sizes(spark: SparkSession, root: str) -> DataFrame:
     return N.snapshot_sizes(Tables(spark, root).snapshot_rows())
 
 
+def all_snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of all snapshot files, those of searches captured day by day included."""
+    t = Tables(spark, root)
+    return t.snapshot_rows().unionByName(t.daily_snapshots())
+
+
 def default_file_pair(spark: SparkSession, root: str) -> tuple[str, str]:
     """Two files of one search on two days: the first search (by alias) with two
     or more files, and its two earliest files. Only two names reach the driver."""
-    rows = Tables(spark, root).snapshot_rows().select("file_name").distinct()
+    rows = all_snapshot_rows(spark, root).select("file_name").distinct()
     files = rows.select(
         "file_name",
         N.file_search_alias(F.col("file_name")).alias("search_alias"),
@@ -82,18 +88,26 @@ def default_file_pair(spark: SparkSession, root: str) -> tuple[str, str]:
     return names[0], names[-1]
 
 
-def compare_capture_days(spark: SparkSession, root: str, file_1: str | None = None, file_2: str | None = None) -> DataFrame:
-    """Cell equality per aligned line of one search's snapshots on two days."""
+def compare_capture_days(
+    spark: SparkSession, root: str, file_1: str | None = None, file_2: str | None = None, counts_path: str | None = None
+) -> DataFrame:
+    """Cell equality per aligned line of one search's snapshots on two days.
+
+    Both files' row counts and the equal cells per column are written to
+    ``counts_path``, by default a fresh folder under the checkpoint root.
+    """
     if file_1 is None or file_2 is None:
         file_1, file_2 = default_file_pair(spark, root)
-    return N.compare_files(Tables(spark, root).snapshot_rows(), file_1, file_2)
+    rows = all_snapshot_rows(spark, root)
+    N.match_counts(rows, file_1, file_2).write.parquet(counts_path or f"{fresh_dir(spark, 'comparison')}/match_counts")
+    return N.compare_files(rows, file_1, file_2)
 
 
 def match_counts(spark: SparkSession, root: str, file_1: str | None = None, file_2: str | None = None) -> DataFrame:
     """Equal cells per column between two snapshot files of one search, with both row counts."""
     if file_1 is None or file_2 is None:
         file_1, file_2 = default_file_pair(spark, root)
-    return N.match_counts(Tables(spark, root).snapshot_rows(), file_1, file_2)
+    return N.match_counts(all_snapshot_rows(spark, root), file_1, file_2)
 
 
 def amenity_column_names(spark: SparkSession, root: str) -> DataFrame:

@@ -1,10 +1,15 @@
 -- Cell equality per aligned line of the two earliest files of the first search captured on two days.
-WITH files AS (
+WITH snapshots AS (
+    SELECT file_name, line_no, a, b, c, d, e, f, g, h FROM snapshot_rows
+    UNION ALL
+    SELECT file_name, line_no, a, b, c, d, e, f, g, h FROM daily_snapshots
+),
+files AS (
     SELECT DISTINCT
         file_name,
         regexp_extract(file_name, '^(.*)_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$', 1) AS search_alias,
         CAST(regexp_extract(file_name, '^(.*)_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$', 2) AS DATE) AS d
-    FROM snapshot_rows
+    FROM snapshots
 ),
 multi AS (
     SELECT search_alias FROM files GROUP BY search_alias HAVING count(*) >= 2 ORDER BY search_alias LIMIT 1
@@ -15,11 +20,11 @@ pair AS (
     WHERE search_alias IN (SELECT search_alias FROM multi) OR NOT EXISTS (SELECT 1 FROM multi)
 ),
 one AS (
-    SELECT DISTINCT line_no, a, b, c, d, e, f, g, h FROM snapshot_rows
+    SELECT DISTINCT line_no, a, b, c, d, e, f, g, h FROM snapshots
     WHERE file_name = (SELECT file_name FROM pair WHERE k = 1)
 ),
 two AS (
-    SELECT DISTINCT line_no, a, b, c, d, e, f, g, h FROM snapshot_rows
+    SELECT DISTINCT line_no, a, b, c, d, e, f, g, h FROM snapshots
     WHERE file_name = (SELECT file_name FROM pair WHERE k = 2)
 ),
 aligned AS (

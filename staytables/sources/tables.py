@@ -90,6 +90,9 @@ class Tables:
     def snapshot_rows(self) -> DataFrame:
         return read_snapshot_rows(self.spark, self.path("snapshot_rows"))
 
+    def daily_snapshots(self) -> DataFrame:
+        return read_snapshot_rows(self.spark, self.path("daily_snapshots"))
+
     def history(self) -> DataFrame:
         return read_history(self.spark, self.path("listing_history"))
 
