@@ -17,85 +17,90 @@ from staytables.llm.text import ascii_lower
 
 #: A word is a run of these; the ranges leave out ASCII signs and white space.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What lies between words.
+GAP = WORD.replace("^", "")
 
 #: Phrases that always count, with their labels.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Licenses: label, keyword that gates its rules, and its name as words.
+#: Licenses: label, keyword that gates its rules, and its name as words. Every
+#: way to write the name holds the keyword, which starts with a word.
 #: "(?: x)?" marks words that may be left out.
 LICENSES = [
-    ("0bsd", "bsd", "(?:zero clause bsd|bsd zero clause|0bsd)"),
-    ("afl-3.0", "academic", "academic free license(?: version)?(?: v)? ?3(?: 0)?"),
+    ("0bsd", "bsd", "(?:zero clause bsd|bsd zero clause)"),
+    ("0bsd", "0bsd", "0bsd"),
+    ("afl-3.0", "academic free license", "academic free license(?: version)?(?: v)? ?3(?: 0)?"),
     ("agpl-3.0", "affero", "(?:gnu )?affero general public license(?: version| v)? ?3(?: 0)?"),
     ("agpl", "affero", "(?:gnu )?affero general public license"),
     ("apache-1.1", "apache", "apache(?: software)? license(?: version| v)? 1 1"),
     ("apache-2.0", "apache", "apache(?: software)? license(?: version| v)? ?2(?: 0)?"),
     ("apache-2.0", "apache", "apache 2(?: 0)?(?: license)?"),
-    ("artistic-2.0", "artistic", "artistic license(?: version)? 2(?: 0)?"),
-    ("artistic", "artistic", "artistic license"),
-    ("bsd-2-clause", "bsd", "(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd)(?: license)?"),
+    ("artistic-2.0", "artistic license", "artistic license(?: version)? 2(?: 0)?"),
+    ("artistic", "artistic license", "artistic license"),
+    ("bsd-2-clause", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: license)?"),
+    ("bsd-2-clause", "freebsd", "freebsd(?: license)?"),
     ("bsd-3-clause", "bsd", "(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)(?: license)?"),
     ("bsd-4-clause", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd)(?: license)?"),
     ("bsd", "bsd", "bsd(?: style)? licen[sc]e"),
-    ("bsl-1.0", "boost", "boost software license(?: version)?(?: 1 0)?"),
-    ("busl-1.1", "business", "business source license(?: version)?(?: 1 1)?"),
+    ("bsl-1.0", "boost software license", "boost software license(?: version)?(?: 1 0)?"),
+    ("busl-1.1", "business source license", "business source license(?: version)?(?: 1 1)?"),
     ("cc0-1.0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
-    ("cc0-1.0", "commons", "creative commons zero(?: 1 0)?"),
-    ("cc-by-nc-nd", "nd", "cc by nc nd(?: [1-4] [05])?"),
-    ("cc-by-nc-sa", "sa", "cc by nc sa(?: [1-4] [05])?"),
-    ("cc-by-nc", "nc", "cc by nc(?: [1-4] [05])?"),
-    ("cc-by-nd", "nd", "cc by nd(?: [1-4] [05])?"),
-    ("cc-by-sa", "sa", "cc by sa(?: [1-4] [05])?"),
-    ("cc-by", "cc", "cc by(?: [1-4] [05])?"),
-    ("cc-by-nc-nd", "commons", "creative commons attribution non ?commercial no ?deriv(?:ative|ativ)?s?(?: works)?"),
-    ("cc-by-nc-sa", "commons", "creative commons attribution non ?commercial share ?alike"),
-    ("cc-by-nc", "commons", "creative commons attribution non ?commercial"),
-    ("cc-by-nd", "commons", "creative commons attribution no ?deriv(?:ative|ativ)?s?(?: works)?"),
-    ("cc-by-sa", "commons", "creative commons attribution share ?alike"),
-    ("cc-by", "commons", "creative commons attribution"),
+    ("cc0-1.0", "creative commons", "creative commons zero(?: 1 0)?"),
+    ("cc-by-nc-nd", "cc by", "cc by nc nd(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", "cc by", "cc by nc sa(?: [1-4] [05])?"),
+    ("cc-by-nc", "cc by", "cc by nc(?: [1-4] [05])?"),
+    ("cc-by-nd", "cc by", "cc by nd(?: [1-4] [05])?"),
+    ("cc-by-sa", "cc by", "cc by sa(?: [1-4] [05])?"),
+    ("cc-by", "cc by", "cc by(?: [1-4] [05])?"),
+    ("cc-by-nc-nd", "creative commons", "creative commons attribution non ?commercial no ?deriv(?:ative|ativ)?s?(?: works)?"),
+    ("cc-by-nc-sa", "creative commons", "creative commons attribution non ?commercial share ?alike"),
+    ("cc-by-nc", "creative commons", "creative commons attribution non ?commercial"),
+    ("cc-by-nd", "creative commons", "creative commons attribution no ?deriv(?:ative|ativ)?s?(?: works)?"),
+    ("cc-by-sa", "creative commons", "creative commons attribution share ?alike"),
+    ("cc-by", "creative commons", "creative commons attribution"),
     ("cddl", "cddl", "cddl(?: 1 [01])?"),
-    ("cddl", "distribution", "common development and distribution license"),
+    ("cddl", "common development and distribution license", "common development and distribution license"),
     ("cecill", "cecill", "cecill(?: [bc])?"),
-    ("cpl-1.0", "common", "common public license(?: version)?(?: 1 0)?"),
-    ("ecl-2.0", "educational", "educational community license(?: version)?(?: 2 0)?"),
+    ("cpl-1.0", "common public license", "common public license(?: version)?(?: 1 0)?"),
+    ("ecl-2.0", "educational community license", "educational community license(?: version)?(?: 2 0)?"),
     ("epl-1.0", "eclipse", "eclipse public license(?: version| v)? 1(?: 0)?"),
     ("epl-2.0", "eclipse", "eclipse public license(?: version| v)? 2(?: 0)?"),
     ("epl", "eclipse", "eclipse public license"),
-    ("eupl", "european", "european union public licen[sc]e(?: version)?(?: 1 [012])?"),
-    ("gfdl", "documentation", "(?:gnu )?free documentation license(?: version)?(?: 1 [123])?"),
-    ("gpl-2.0", "general", "(?:gnu )?general public license(?: version| v)? ?2(?: 0)?"),
-    ("gpl-3.0", "general", "(?:gnu )?general public license(?: version| v)? ?3(?: 0)?"),
+    ("eupl", "european union public licen", "european union public licen[sc]e(?: version)?(?: 1 [012])?"),
+    ("gfdl", "free documentation license", "(?:gnu )?free documentation license(?: version)?(?: 1 [123])?"),
+    ("gpl-2.0", "general public license", "(?:gnu )?general public license(?: version| v)? ?2(?: 0)?"),
+    ("gpl-3.0", "general public license", "(?:gnu )?general public license(?: version| v)? ?3(?: 0)?"),
     ("gpl-2.0", "gpl", "(?:gnu )?gpl ?(?:version |v)?2(?: 0)?"),
     ("gpl-3.0", "gpl", "(?:gnu )?gpl ?(?:version |v)?3(?: 0)?"),
     ("gpl", "gnu", "gnu (?:gpl|general public license)"),
-    ("isc", "isc", "isc license"),
-    ("lgpl-2.1", "general", "(?:gnu )?lesser general public license(?: version| v)? ?2 1"),
-    ("lgpl-3.0", "general", "(?:gnu )?lesser general public license(?: version| v)? ?3(?: 0)?"),
-    ("lgpl", "general", "(?:gnu )?(?:lesser|library) general public license"),
+    ("isc", "isc license", "isc license"),
+    ("lgpl-2.1", "general public license", "(?:gnu )?lesser general public license(?: version| v)? ?2 1"),
+    ("lgpl-3.0", "general public license", "(?:gnu )?lesser general public license(?: version| v)? ?3(?: 0)?"),
+    ("lgpl", "general public license", "(?:gnu )?(?:lesser|library) general public license"),
     ("lgpl", "lgpl", "(?:gnu )?lgpl(?: ?v?[23](?: [01])?)?"),
-    ("lppl", "latex", "latex project public license"),
-    ("mit-0", "attribution", "mit no attribution"),
-    ("mit", "mit", "mit licen[sc]e"),
-    ("mit", "expat", "expat license"),
+    ("lppl", "latex project public license", "latex project public license"),
+    ("mit-0", "mit no attribution", "mit no attribution"),
+    ("mit", "mit licen", "mit licen[sc]e"),
+    ("mit", "expat license", "expat license"),
     ("mpl-1.1", "mozilla", "mozilla public license(?: version| v)? 1 1"),
     ("mpl-2.0", "mozilla", "mozilla public license(?: version| v)? 2(?: 0)?"),
     ("mpl", "mozilla", "mozilla public license"),
     ("ms-pl", "microsoft", "microsoft public license"),
     ("ms-rl", "microsoft", "microsoft reciprocal license"),
     ("ncsa", "illinois", "university of illinois(?: ncsa)? open source license"),
-    ("odbl", "database", "open (?:data commons open )?database license"),
-    ("odc-by", "commons", "open data commons attribution license"),
-    ("ofl-1.1", "font", "(?:sil )?open font license(?: version)?(?: 1 [01])?"),
+    ("odbl", "database license", "open (?:data commons open )?database license"),
+    ("odc-by", "open data commons", "open data commons attribution license"),
+    ("ofl-1.1", "open font license", "(?:sil )?open font license(?: version)?(?: 1 [01])?"),
     ("openrail", "openrail", "(?:creativeml |bigscience )?openrail(?: m| s)?"),
-    ("osl-3.0", "open", "open software license(?: version| v)? ?3(?: 0)?"),
-    ("php", "php", "php license(?: version)?(?: 3 0[01]?)?"),
+    ("osl-3.0", "open software license", "open software license(?: version| v)? ?3(?: 0)?"),
+    ("php", "php license", "php license(?: version)?(?: 3 0[01]?)?"),
     ("postgresql", "postgresql", "postgresql license"),
-    ("psf", "python", "python software foundation license"),
-    ("public-domain", "domain", "(?:released|dedicated|placed) (?:in|to|into) the public domain"),
-    ("ruby", "ruby", "ruby license"),
-    ("sspl-1.0", "server", "server side public license(?: version)?(?: 1)?"),
+    ("psf", "python software foundation license", "python software foundation license"),
+    ("public-domain", "the public domain", "(?:released|dedicated|placed) (?:in|to|into) the public domain"),
+    ("ruby", "ruby license", "ruby license"),
+    ("sspl-1.0", "server side public license", "server side public license(?: version)?(?: 1)?"),
     ("unlicense", "unlicense", "(?:the )?unlicense"),
-    ("upl-1.0", "universal", "universal permissive license(?: version| v)?(?: 1 0)?"),
+    ("upl-1.0", "universal permissive license", "universal permissive license(?: version| v)?(?: 1 0)?"),
     ("w3c", "w3c", "w3c software(?: notice)?(?: and)? license"),
     ("wtfpl", "wtfpl", "wtfpl"),
     ("zlib", "zlib", "zlib(?: libpng)? license"),
@@ -104,12 +109,12 @@ LICENSES = [
 
 #: Sentences of license texts themselves: label, keyword, words.
 TEXTS = [
-    ("apache-2.0", "conspicuously", "unless required by applicable law or agreed to in writing"),
-    ("bsd", "redistribution", "redistribution and use in source and binary forms"),
-    ("gpl", "redistribute", "you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("isc", "fee", "permission to use copy modify and or distribute this software for any purpose with or without fee"),
-    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("proprietary", "reserved", "all rights reserved"),
+    ("apache-2.0", "unless required by applicable law", "unless required by applicable law or agreed to in writing"),
+    ("bsd", "redistribution and use", "redistribution and use in source and binary forms"),
+    ("gpl", "you can redistribute", "you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("isc", "permission to use copy", "permission to use copy modify and or distribute this software for any purpose with or without fee"),
+    ("mit", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("proprietary", "all rights reserved", "all rights reserved"),
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
 ]
 
@@ -125,12 +130,20 @@ START, END = "\x01", "\x02"
 
 def signature_rules() -> list[tuple[str, float, str, str, bool]]:
     """(label, weight, keyword, pattern, base) of every rule; base phrases are never suppressed."""
-    rules = [(label, 1.0, phrase.split()[0], phrase, True) for phrase, label in BASE_PHRASES.items()]
+    rules = [(label, 1.0, phrase, phrase, True) for phrase, label in BASE_PHRASES.items()]
     rules += [(label, weight, word, form.format(name), False) for label, word, name in LICENSES for weight, form in FORMS]
     rules += [(label, 0.8, word, words, False) for label, word, words in TEXTS]
     return [(label, weight, f" {word}", f" ({pattern})(?= )", base) for label, weight, word, pattern, base in rules]
 
 
+def keyword_gate(keywords: set[str]) -> str:
+    """Pattern of the texts whose words hold any keyword, whatever their case and the signs between them."""
+    by_letter: dict[str, list[str]] = {}
+    for keyword in sorted(k.strip() for k in keywords):
+        by_letter.setdefault(keyword[0], []).append(keyword[1:].replace(" ", GAP))
+    return f"(?i)(?:^|{GAP[:-1]})(?:" + "|".join(f"{letter}(?:{'|'.join(rest)})" for letter, rest in by_letter.items()) + ")"
+
+
 def _detections(words: Column, rules: Column) -> Column:
     """Array of (start, -end, weight, label, base) of all rules' matches, in words from 0."""
 
@@ -179,8 +192,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.struct(F.lit(a).alias("label"), F.lit(b).alias("weight"), F.lit(c).alias("keyword"), F.lit(d).alias("pattern"), F.lit(e).alias("base")) for a, b, c, d, e in rules
     ])
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    # Quick gate on the raw text: the keywords, or short forms that only whole words tell from prose.
-    gate = text.rlike(r"(?i)licen[cs]e|\bcc[ -]?(?:by|0)|\bl?gpl|\bbsd\b|apache 2|openrail|wtfpl|cddl|cecill|public domain|hereby|rights reserved|applicable law|redistribut|free of charge|without fee")
+    # Most texts hold no keyword; their words are counted but never put together.
+    gate = text.rlike(keyword_gate({keyword for _, _, keyword, _, _ in rules}))
     rows = docs.select(F.col("doc_id").cast("long"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), F.when(gate, text).alias("text"))
     joined = F.concat(F.lit(" "), F.array_join(F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), F.lit(0)), " "), F.lit(" "))
     none = F.array().cast("array<struct<start:bigint,end:bigint,weight:double,label:string,base:boolean>>")

@@ -56,6 +56,30 @@ def test_licenses_match_a_plain_word_search(docs, texts, nothing):
     assert licenses.scan_licenses(nothing).count() == 0
 
 
+def wordings(pattern: str) -> list[str]:
+    """Every text that a license name's pattern matches, from classes only the first and last sign."""
+    part = re.search(r"\(\?:([^()]*)\)(\??)", pattern)
+    choices = part and part[1].split("|")
+    if not part:
+        part = re.search(r"\[(.)[^]]*(.)\](\??)", pattern) or re.search(r"(.)()(\?)", pattern)
+        choices = part and [c for c in part.groups()[:2] if c]
+    if not part:
+        return [pattern]
+    choices += [""] if part.groups()[-1] else []
+    return [text for c in choices for text in wordings(pattern[:part.start()] + c + pattern[part.end():])]
+
+
+def test_every_license_rule_fires_on_its_phrase_alone(spark):
+    cases = [(label, text) for label, _, words in licenses.LICENSES + licenses.TEXTS for text in wordings(words)]
+    cases += [
+        ("cc-by-sa", "Released under Creative Commons Attribution-ShareAlike 4.0"), ("apache-2.0", "Available under Apache-2.0"),
+        ("mit-0", "MIT No Attribution"), ("0bsd", "0BSD"), ("public-domain", "Released into the public\ndomain"),
+    ]
+    rows = licenses.scan_licenses(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")).collect()
+    assert len(rows) == len(cases)
+    assert [(*cases[r.doc_id], r.labels) for r in rows if cases[r.doc_id][0] not in r.labels.split(",") or r.score == 0] == []
+
+
 def test_personal_data_matches_plain_patterns(docs, nothing):
     rows = {r.doc_id: r for r in pii.find_personal_data(docs).collect()}
     assert (rows[13].n_email, rows[13].n_ip, rows[13].n_card, rows[13].n_phone) == (1, 1, 1, 1)
