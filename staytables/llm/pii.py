@@ -2,10 +2,11 @@
 
 E-mail addresses, IP addresses, card and phone numbers in their strict formats
 are always reported. Loose generators then propose further spans, which may
-overlap. Boosted trees judge each by its format and its surroundings; they learn
-from the corpus itself which candidates hold strict personal data. A span that
-the trees hold likely enough, by a threshold calibrated on documents not used
-for the trees, is reported unless a strict one already covers it.
+overlap. Boosted trees judge those that no strict span covers, by their format
+and their surroundings. They learn from the corpus itself: strict spans, written
+so that the strict formats miss them, stand against its ordinary numbers. A span
+that the trees hold likely enough, by a threshold calibrated on documents not
+used for the trees, is reported.
 
 Everything is column expressions, the fitted trees included; no Python runs on
 the data.
@@ -42,6 +43,8 @@ IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-
 AROUND = 16
 BLOCK = 512
 MAX_TREES, DEPTH = 8, 3
+#: Fewest candidates in a leaf, so that single odd ones do not shape the trees.
+LEAF_ROWS = 20
 SPAN = "struct<start:bigint,order:int,end:bigint,kind:string,match:string>"
 
 
@@ -106,15 +109,48 @@ def format_features(span: Column, text: Column) -> Column:
     )])
 
 
+def _covered(span: Column, others: Column) -> Column:
+    return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+
+
 def with_candidates(rows: DataFrame) -> DataFrame:
-    """Add `base` (valid strict spans) and `loose` (other proposals) to rows with a text."""
+    """Add `base` (valid strict spans) and `free` (other proposals, outside of these) to rows with a text."""
     strict = F.concat(*[spans_of(F.col("text"), k, p, i) for i, (k, p) in enumerate(STRICT.items())])
     loose = F.concat(*[spans_of(F.col("text"), k, p, len(STRICT) + i) for i, (k, p) in enumerate(LOOSE.items())])
-    return rows.withColumn("strict", strict).withColumn("base", F.array_sort(F.filter("strict", is_valid))).withColumn("loose", loose)
+    rows = rows.withColumn("strict", strict).withColumn("base", F.array_sort(F.filter("strict", is_valid))).withColumn("loose", loose)
+    return rows.withColumn("free", F.filter("loose", lambda s: ~_covered(s, F.col("base"))))
 
 
-def _covered(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+def disguise(span: Column) -> Column:
+    """A strict span's data in a form that the strict formats miss.
+
+    Phone numbers lose their plus sign or become bare digits that a word
+    announces, cards get other separators, IP addresses turn into hardware or
+    IPv6 addresses, and mail hosts lose their dots.
+    """
+    match, even = span["match"], span["start"] % 2 == 0
+    digits = F.regexp_replace(match, "[^0-9]", "")
+    parts = F.transform(F.split(match, r"\."), lambda p: F.lpad(F.lower(F.hex(p.cast("int"))), 2, "0"))
+    pairs = F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: F.concat(F.get(parts, i % 4), F.get(parts, (i + 1) % 4)))
+    return (
+        F.when(span["kind"] == "phone", F.when(even, F.substring(match, 2, 1000)).otherwise(F.concat(F.lit(" account "), digits)))
+        .when(span["kind"] == "card", F.regexp_replace(digits, "([0-9]{4})(?=[0-9])", "$1."))
+        .when(span["kind"] == "ip", F.array_join(F.when(even, F.concat(parts, F.slice(parts, 1, 2))).otherwise(pairs), ":"))
+        .otherwise(F.concat(F.regexp_extract(match, "^[^@]*@", 0), F.regexp_replace(F.regexp_extract(match, "@(.*)$", 1), r"\.", "")))
+    )
+
+
+def disguised_candidates(sample: DataFrame) -> DataFrame:
+    """(part, text, span) of the proposals that hold a disguised strict span."""
+    span, text = F.col("span"), F.col("text")
+    near = F.least(span["start"], F.lit(AROUND)).cast("int")
+    rows = sample.select("part", "text", F.explode("base").alias("span")).select(
+        "part", F.substring(text, (span["start"] - near + 1).cast("int"), near).alias("before"),
+        disguise(span).alias("hidden"), F.substring(text, (span["end"] + 1).cast("int"), F.lit(AROUND)).alias("after"),
+    )
+    place = F.struct(F.length("before").alias("start"), (F.length("before") + F.length("hidden")).alias("end"))
+    rows = with_candidates(rows.select("part", F.concat("before", "hidden", "after").alias("text"), F.array(place).alias("place")).checkpoint())
+    return rows.select("part", "text", F.explode(F.filter("free", lambda s: _covered(s, F.col("place")))).alias("span"))
 
 
 class BoostedTrees:
@@ -143,25 +179,42 @@ def _node(node: object) -> object:
     return node.split().featureIndex(), float(node.split().threshold()), _node(node.leftChild()), _node(node.rightChild())
 
 
+def _learn(rows: DataFrame) -> BoostedTrees:
+    learner = GBTClassifier(maxIter=MAX_TREES, maxDepth=DEPTH, minInstancesPerNode=LEAF_ROWS, seed=3, labelCol="label", featuresCol="features")
+    model = learner.fit(rows.select("label", array_to_vector("values").alias("features")))
+    return BoostedTrees(list(zip(model.treeWeights, [_node(tree._java_obj.rootNode()) for tree in model.trees])), 2.0)
+
+
 def fit_trees(docs: DataFrame, fit_rows: int, precision: float) -> BoostedTrees | None:
-    """Learn from the candidates of about `fit_rows` documents; None if they are all alike."""
+    """Learn from the candidates of about `fit_rows` documents; None if they are all alike.
+
+    Candidates outside the strict spans may be personal data too. Those that
+    first trees cannot tell from disguised spans are therefore left out, and the
+    rest are the ordinary numbers from which the final trees learn.
+    """
     checkpoint_root(docs.sparkSession)
     total = docs.count()
     share = min(1_000_000, int(1_000_000 * fit_rows / max(total, 1)))
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     # Written first, so that spans are searched in the sampled texts only.
     sample = with_candidates(docs.where((part < share) & F.col("text").rlike("[0-9@]")).checkpoint())
-    rows = sample.select((part % 2).alias("part"), "text", "base", F.explode("loose").alias("span")).select(
-        "part", format_features(F.col("span"), F.col("text")).alias("values"), _covered(F.col("span"), F.col("base")).cast("double").alias("label")
-    ).persist()
+    sample = sample.select((part % 2).alias("part"), "text", "base", "free").checkpoint()
+    values = format_features(F.col("span"), F.col("text")).alias("values")
+    ordinary = sample.select("part", "text", F.explode("free").alias("span")).select("part", values, F.lit(0.0).alias("label"))
+    rows = disguised_candidates(sample).select("part", values, F.lit(1.0).alias("label")).union(ordinary).persist()
+    both = lambda some: some.where("part = 0").select("label").distinct().count() == 2
     try:
-        if rows.where("part = 0").select("label").distinct().count() < 2:
+        if not both(rows):
             return None
-        learner = GBTClassifier(maxIter=MAX_TREES, maxDepth=DEPTH, seed=3, labelCol="label", featuresCol="features")
-        model = learner.fit(rows.where("part = 0").select("label", array_to_vector("values").alias("features")))
-        roots = [_node(tree._java_obj.rootNode()) for tree in model.trees]
-        trees = BoostedTrees(list(zip(model.treeWeights, roots)), 2.0)
-        scored = rows.where("part = 1").select(F.round(trees.score(F.col("values")), 2).alias("score"), "label")
+        trees = _learn(rows.where("part = 0"))
+        score = trees.score(F.col("values"))
+        alike = rows.where("label = 1").agg(F.percentile(score, F.lit(1 - precision))).first()[0]
+        rest = rows.where((F.col("label") == 1) | (score < alike))
+        if not both(rest):
+            trees.threshold = alike
+            return trees
+        trees = _learn(rest.where("part = 0"))
+        scored = rest.where("part = 1").select(F.round(trees.score(F.col("values")), 2).alias("score"), "label")
         levels = scored.groupBy("score").agg(F.sum("label").alias("right"), F.count("label").alias("all")).orderBy(F.desc("score")).collect()
         right = found = 0
         for level in levels:
@@ -186,11 +239,10 @@ def find_personal_data(docs: DataFrame, fit_rows: int = 5000, precision: float =
     trees = fit_trees(rows, fit_rows, precision)
     found = with_candidates(rows)
     if trees is None:
-        found = found.withColumn("added", F.filter("loose", lambda s: F.lit(False)))
+        found = found.withColumn("added", F.filter("free", lambda s: F.lit(False)))
     else:
-        free = F.filter("loose", lambda s: ~_covered(s, F.col("base")))
         likely = lambda s: trees.score(format_features(s, F.col("text"))) >= trees.threshold
-        found = found.withColumn("free", free).withColumn("added", F.filter("free", likely))
+        found = found.withColumn("added", F.filter("free", likely))
     count_of = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(

@@ -88,6 +88,24 @@ def test_personal_data_matches_plain_patterns(docs, nothing):
     assert pii.find_personal_data(nothing).count() == 0
 
 
+def test_personal_data_beyond_the_strict_formats(spark):
+    """All numbers and addresses are made up for the test; some ordinary numbers pass as cards."""
+    rng = random.Random(4)
+    digits = lambda n: "".join(rng.choices("123456789", k=n))
+    rows = []
+    for i in range(400):
+        ip = ".".join(str(rng.randrange(1, 255)) for _ in range(4))
+        strict = [f"+1 ({digits(3)}) {digits(3)}-{digits(4)}", ip, f"{digits(5)}@mail.example.com", "4111 1111 1111 1111"][i % 4]
+        rows.append((i, f"{prose(i, 9)} {strict} {prose(i + 1, 5)} {digits(8 + i % 9)} {prose(i + 2, 4)} x{digits(9)}f"))
+    groups = lambda n, size: ":".join("".join(rng.choices("0123456789abcdef", k=size)) for _ in range(n))
+    hidden = lambda: [f"1 ({digits(3)}) {digits(3)}-{digits(4)}", groups(6, 2), groups(8, 4), f"account {digits(11)}"]
+    rows += [(1000 + i, f"{prose(i, 9)} {hidden()[i % 4]} {prose(i + 1, 5)}") for i in range(80)]
+    found = {r.doc_id: r.spans for r in pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for kind in range(4):
+        assert np.mean([found[1000 + i] != "" for i in range(kind, 80, 4)]) > 0.9
+    assert np.mean([bool(re.search("contact|number|address", found[i])) for i in range(400)]) < 0.05
+
+
 def test_packing_holds_every_token_once(docs, texts, nothing):
     from tokenizers import Tokenizer
 
