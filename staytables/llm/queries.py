@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staytables.llm import exact_dedup, language, licenses, mixing, packing, pii, quality, similarity_join, topk, toxicity
+from staytables.llm import (
+    collocations, exact_dedup, importance, language, licenses, line_dedup, mixing, packing, pii, quality, similarity_join, topk, toxicity,
+)
+
+#: What `repeated_lines` returns, in DuckDB's SQL over a view named documents.
+REPEATED_LINES_SQL = Path(__file__).with_name("sql") / "repeated_lines.sql"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -66,3 +73,19 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document."""
     return pii.find_personal_data(_table(spark, root, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(_table(spark, root, "documents"))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines every document loses because others have them too, and a digest of what is left."""
+    kept = line_dedup.drop_repeated_lines(_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn for being written like the benchmark's texts."""
+    return importance.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
