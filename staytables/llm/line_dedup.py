@@ -5,7 +5,8 @@ lower-cased. Keys found in enough documents lose their lines everywhere but in
 the document with the largest id. Only digests of keys and line numbers are
 shuffled to find them; each text moves once, to meet the numbers of the lines
 that it loses. A line held by a large part of all documents is counted where the
-documents lie before its counts are added up.
+documents lie before its counts are added up, and its places are dealt to
+several tasks.
 
 Everything is column expressions; no Python runs on the data.
 """
@@ -16,11 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staytables.llm.text import ascii_lower
+from staytables.session import checkpoint_root
 
 #: Removed at both ends of a line before it is compared.
 BLANKS = " \t\n\x0b\x0c\r"
 #: Stands for a missing doc_id, which comes before every real one.
 NO_ID = -(2**63)
+#: A line is dealt to one more task for each such part of all repeated lines that it makes up.
+PARTS = 1000
 
 
 def _digests(text: Column, min_chars: int) -> Column:
@@ -58,19 +62,26 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20)
     A missing doc_id comes before every real one. Other columns are ignored, and
     an empty table gives no rows.
     """
+    checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     own = F.coalesce("doc_id", F.lit(NO_ID)).alias("own")
     digests = _digests(F.col("text"), min_chars)
 
     held = rows.select(own, F.explode(F.array_distinct(digests)).alias("digest")).where("digest is not null")
     repeated = held.groupBy(F.unhex("digest").alias("line")).agg(F.count(F.lit(1)).alias("docs"), F.max("own").alias("keeper"))
-    repeated = repeated.where(F.col("docs") >= min_docs).select("line", "keeper")
+    repeated = repeated.where(F.col("docs") >= min_docs).checkpoint()
+    parts = F.greatest(F.ceil(F.col("docs") * PARTS / F.lit(repeated.agg(F.sum("docs")).first()[0] or 1)), F.lit(1))
+    repeated = repeated.select("line", "keeper", parts.alias("parts"))
+    # Fewer than PARTS lines can make up more than one part each.
+    common = F.broadcast(repeated.where("parts > 1").select("line", "parts"))
 
     # Rows may share an id, so the text's hash goes along to tell them apart.
     mark = F.xxhash64("text").alias("mark")
     lines = rows.select(own, mark, F.posexplode(digests).alias("number", "digest")).where("digest is not null")
     lines = lines.select("own", "mark", "number", F.unhex("digest").alias("line"))
-    gone = lines.join(repeated, "line").where("own < keeper").groupBy("own", "mark").agg(F.sort_array(F.collect_set("number")).alias("gone"))
+    dealt = lines.join(common, "line", "left").withColumn("part", F.pmod(F.xxhash64("own"), F.coalesce("parts", F.lit(1)))).drop("parts")
+    keepers = repeated.select("line", "keeper", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    gone = dealt.join(keepers, ["line", "part"]).where("own < keeper").groupBy("own", "mark").agg(F.sort_array(F.collect_set("number")).alias("gone"))
 
     found = rows.select("*", own, mark).join(gone, ["own", "mark"], "left")
     return found.select(
