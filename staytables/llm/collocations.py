@@ -3,10 +3,11 @@
 The corpus is dealt to a few shards. A phrase that is frequent in the corpus must
 reach its share of the support in at least one of them, so each shard is mined
 completely at that lowered support, and the phrases frequent in any shard are the
-candidates. A second pass counts exactly these over the whole corpus.
+candidates. A last pass counts exactly these over the whole corpus.
 
-The first pass shuffles 64-bit hashes instead of phrases. The candidates' hashes
-then mark bits in a table of fixed size that every task holds, and only phrases
+Shards are mined for short phrases first, then for longer ones made of frequent
+short ones, and shuffle 64-bit hashes instead of phrases. The candidates' hashes
+mark bits in a table of fixed size that every task holds, and only phrases
 with a marked bit are spelled out and counted. Phrases that share a bit with a
 candidate are counted too and fall below the support, so neither hashes nor the
 table's size can change the result; a table filled up costs shuffle, no more.
@@ -59,7 +60,9 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array,
 
     def flush() -> Iterator[tuple[str, pa.Array, np.ndarray]]:
         for lang, texts in held.items():
-            words = pa.array([b".", *b" . ".join(texts).split()], pa.binary()).dictionary_encode()
+            # The text begins with a full stop, so that ends of pieces are number 0.
+            text = pa.array([b" . ".join([b".", *texts, b"."])], pa.binary()).cast(pa.large_string())
+            words = pc.ascii_split_whitespace(text).values.cast(pa.large_binary()).dictionary_encode()
             yield lang, words.dictionary, words.indices.to_numpy().astype(np.int64)
         held.clear()
 
@@ -86,15 +89,29 @@ def _hashes(lang: str, words: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(map(one, words.to_pylist())), np.uint64)
 
 
-def _phrases(ids: np.ndarray, hashes: np.ndarray, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each phrase length with the places where a phrase starts and the phrases' hashes."""
-    inside, key = ids != 0, hashes[ids]
-    places, keys = np.flatnonzero(inside), key[inside]
+def _marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bit that a hash's first bits point at is set."""
+    bit = hashes >> np.uint64(65 - (len(table) * 8).bit_length())
+    return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _phrases(ids: np.ndarray, hashes: np.ndarray, max_words: int, table: np.ndarray, known: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each phrase length with the places where a phrase starts and the phrases' hashes.
+
+    The table marks candidates of up to `known` words. Phrases of these lengths that
+    it doesn't mark are left out, and so are longer ones that hold one of them.
+    """
+    key = hashes[ids]
+    places = np.flatnonzero(ids)
+    keys = key[places]
     for size in range(1, max_words + 1):
         if size > 1:
-            kept = places + size - 1 < len(ids)
-            kept[kept] = inside[places[kept] + size - 1]
-            places, keys = places[kept], mix64(keys[kept] + np.uint64(size)) ^ key[places[kept] + size - 1]
+            # A phrase starts where two that are one word shorter start side by side.
+            longer = np.flatnonzero(np.diff(places) == 1)
+            places, keys = places[longer], mix64(keys[longer] + np.uint64(size)) ^ key[places[longer] + size - 1]
+        if size <= known:
+            marked = _marked(table, keys)
+            places, keys = places[marked], keys[marked]
         yield size, places, keys
 
 
@@ -102,21 +119,32 @@ def _sliced(arrays: list, names: list[str]) -> Iterator[pa.RecordBatch]:
     yield from pa.Table.from_arrays(arrays, names).to_batches(BATCH_ROWS)
 
 
-def _frequent_hashes(texts: DataFrame, min_count: int, max_words: int, shards: int) -> DataFrame:
-    """Hashes of all phrases that reach their share of `min_count` in at least one shard."""
+def _frequent_hashes(texts: DataFrame, min_count: int, max_words: int, shards: int, table: np.ndarray, known: int) -> DataFrame:
+    """Hashes of phrases of `known` + 1 to `max_words` words that reach their share of `min_count` in a shard."""
 
     def mine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % shards
         for lang, words, ids in _blocks(batches):
-            for _, _, keys in _phrases(ids, _hashes(lang, words), max_words):
-                found, n = np.unique(keys, return_counts=True)
-                yield from _sliced([pa.array(found.view(np.int64)), pa.array(n), pa.array(np.full(len(n), shard, np.int32))], ["hash", "n", "shard"])
+            for size, _, keys in _phrases(ids, _hashes(lang, words), max_words, table, known):
+                if size > known:
+                    found, n = np.unique(keys, return_counts=True)
+                    yield from _sliced([pa.array(found.view(np.int64)), pa.array(n), pa.array(np.full(len(n), shard, np.int32))], ["hash", "n", "shard"])
 
-    counts = texts.mapInArrow(mine, "hash long, n long, shard int").groupBy("hash", "shard").agg(F.sum("n").alias("n"))
+    # Hashes are counted by block already, so they are dealt out before they are added up.
+    counts = texts.mapInArrow(mine, "hash long, n long, shard int").repartition("hash").groupBy("hash", "shard").agg(F.sum("n").alias("n"))
     # Whatever the shards' sizes, a count of min_count leaves min_count / shards or more in one of them.
     return counts.where(F.col("n") >= -(-min_count // shards)).select("hash")
 
 
+def _candidates(texts: DataFrame, min_count: int, max_words: int, shards: int, bits: int) -> np.ndarray:
+    """A bit table that marks every phrase frequent in a shard: first those of up to two words, then longer ones made of them."""
+    table, known = np.zeros(bits // 8, np.uint8), 0
+    for size in range(min(2, max_words), max_words + 1):
+        table |= _bit_table(_frequent_hashes(texts, min_count, size, shards, table, known), bits)
+        known = size
+    return table
+
+
 def _bit_table(hashes: DataFrame, bits: int) -> np.ndarray:
     """A table of `bits` bits with one set for the first bits of each hash; collected in rows of 4 KB."""
     place = F.shiftrightunsigned("hash", 65 - bits.bit_length())
@@ -129,14 +157,11 @@ def _bit_table(hashes: DataFrame, bits: int) -> np.ndarray:
 
 def _phrase_counts(texts: DataFrame, table: np.ndarray, max_words: int) -> DataFrame:
     """(lang, phrase, size, n) of all phrases with a marked bit; size 0 holds each language's number of words."""
-    shift = np.uint64(65 - (len(table) * 8).bit_length())
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, ids in _blocks(batches):
             yield _counted(lang, pa.nulls(1, pa.binary()), 0, np.array([np.count_nonzero(ids)]))
-            for size, places, keys in _phrases(ids, _hashes(lang, words), max_words):
-                bit = keys >> shift
-                places = places[table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1]
+            for size, places, _ in _phrases(ids, _hashes(lang, words), max_words, table, max_words):
                 phrase = ids[places]
                 for step in range(1, size):
                     if step > 1:  # numbered anew, so that the product stays small
@@ -181,7 +206,7 @@ def _covered(known: DataFrame) -> DataFrame:
 
 
 def mine_collocations(
-    docs: DataFrame, min_count: int = 10, max_words: int = 3, top: int = 2000, covered_percent: int = 50, shards: int = 4, table_bits: int = TABLE_BITS
+    docs: DataFrame, min_count: int = 10, max_words: int = 3, top: int = 2000, covered_percent: int = 50, shards: int = 2, table_bits: int = TABLE_BITS
 ) -> DataFrame:
     """(lang, rank, phrase, a, l, r, n, score) of each language's `top` phrases of 2 to `max_words` words.
 
@@ -195,7 +220,7 @@ def mine_collocations(
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    table = _bit_table(_frequent_hashes(texts, min_count, max_words, shards), table_bits)
+    table = _candidates(texts, min_count, max_words, shards, table_bits)
     counts = _phrase_counts(texts, table, max_words).where(f"n >= {int(min_count)} or size = 0").checkpoint()
     known = counts.where("size > 0")
 
