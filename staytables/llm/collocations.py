@@ -62,8 +62,8 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array,
         for lang, texts in held.items():
             # The text begins with a full stop, so that ends of pieces are number 0.
             text = pa.array([b" . ".join([b".", *texts, b"."])], pa.binary()).cast(pa.large_string())
-            words = pc.ascii_split_whitespace(text).values.cast(pa.large_binary()).dictionary_encode()
-            yield lang, words.dictionary, words.indices.to_numpy().astype(np.int64)
+            words = pc.ascii_split_whitespace(text).values.dictionary_encode()
+            yield lang, words.dictionary.cast(pa.binary()), words.indices.to_numpy().astype(np.int64)
         held.clear()
 
     for batch in batches:
