@@ -5,8 +5,7 @@ reach its share of the support in at least one of them, so each shard is mined
 completely at that lowered support, and the phrases frequent in any shard are the
 candidates. A last pass counts exactly these over the whole corpus.
 
-Shards are mined for short phrases first, then for longer ones made of frequent
-short ones, and shuffle 64-bit hashes instead of phrases. The candidates' hashes
+Mining shuffles short hashes instead of phrases. The candidates' hashes then
 mark bits in a table of fixed size that every task holds, and only phrases
 with a marked bit are spelled out and counted. Phrases that share a bit with a
 candidate are counted too and fall below the support, so neither hashes nor the
@@ -37,6 +36,8 @@ PIECE_BYTES = bytes(46 if c in ENDS else 32 if c == 9 else c + 32 if 65 <= c <=
 BLOCK = 8_000_000
 #: Rows in a batch that a task sends on.
 BATCH_ROWS = 500_000
+#: Bits of a phrase's hash; fewer make a smaller shuffle and more phrases that are counted in vain.
+HASH_BITS = 48
 #: Bits of the candidate table, a power of two: 16 MB.
 TABLE_BITS = 1 << 27
 #: Groups that each language's phrases are ranked in before the last ranking.
@@ -78,7 +79,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array,
 
 
 def _hashes(lang: str, words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each word in its language."""
+    """A hash of each word in its language, of 64 bits until phrases are hashed."""
     digest = hashlib.blake2b(lang.encode(), digest_size=16)
 
     def one(word: bytes) -> bytes:
@@ -91,15 +92,14 @@ def _hashes(lang: str, words: pa.Array) -> np.ndarray:
 
 def _marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether the bit that a hash's first bits point at is set."""
-    bit = hashes >> np.uint64(65 - (len(table) * 8).bit_length())
+    bit = hashes >> np.uint64(HASH_BITS + 1 - (len(table) * 8).bit_length())
     return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _phrases(ids: np.ndarray, hashes: np.ndarray, max_words: int, table: np.ndarray, known: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _phrases(ids: np.ndarray, hashes: np.ndarray, max_words: int, table: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each phrase length with the places where a phrase starts and the phrases' hashes.
 
-    The table marks candidates of up to `known` words. Phrases of these lengths that
-    it doesn't mark are left out, and so are longer ones that hold one of them.
+    Phrases that the table doesn't mark are left out, and so are longer ones that hold one.
     """
     key = hashes[ids]
     places = np.flatnonzero(ids)
@@ -109,26 +109,25 @@ def _phrases(ids: np.ndarray, hashes: np.ndarray, max_words: int, table: np.ndar
             # A phrase starts where two that are one word shorter start side by side.
             longer = np.flatnonzero(np.diff(places) == 1)
             places, keys = places[longer], mix64(keys[longer] + np.uint64(size)) ^ key[places[longer] + size - 1]
-        if size <= known:
-            marked = _marked(table, keys)
+        if table is not None:
+            marked = _marked(table, keys >> np.uint64(64 - HASH_BITS))
             places, keys = places[marked], keys[marked]
-        yield size, places, keys
+        yield size, places, keys >> np.uint64(64 - HASH_BITS)
 
 
 def _sliced(arrays: list, names: list[str]) -> Iterator[pa.RecordBatch]:
     yield from pa.Table.from_arrays(arrays, names).to_batches(BATCH_ROWS)
 
 
-def _frequent_hashes(texts: DataFrame, min_count: int, max_words: int, shards: int, table: np.ndarray, known: int) -> DataFrame:
-    """Hashes of phrases of `known` + 1 to `max_words` words that reach their share of `min_count` in a shard."""
+def _frequent_hashes(texts: DataFrame, min_count: int, max_words: int, shards: int) -> DataFrame:
+    """Hashes of all phrases that reach their share of `min_count` in at least one shard."""
 
     def mine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % shards
         for lang, words, ids in _blocks(batches):
-            for size, _, keys in _phrases(ids, _hashes(lang, words), max_words, table, known):
-                if size > known:
-                    found, n = np.unique(keys, return_counts=True)
-                    yield from _sliced([pa.array(found.view(np.int64)), pa.array(n), pa.array(np.full(len(n), shard, np.int32))], ["hash", "n", "shard"])
+            for _, _, keys in _phrases(ids, _hashes(lang, words), max_words):
+                found, n = np.unique(keys, return_counts=True)
+                yield from _sliced([pa.array(found.view(np.int64)), pa.array(n), pa.array(np.full(len(n), shard, np.int32))], ["hash", "n", "shard"])
 
     # Hashes are counted by block already, so they are dealt out before they are added up.
     counts = texts.mapInArrow(mine, "hash long, n long, shard int").repartition("hash").groupBy("hash", "shard").agg(F.sum("n").alias("n"))
@@ -136,18 +135,9 @@ def _frequent_hashes(texts: DataFrame, min_count: int, max_words: int, shards: i
     return counts.where(F.col("n") >= -(-min_count // shards)).select("hash")
 
 
-def _candidates(texts: DataFrame, min_count: int, max_words: int, shards: int, bits: int) -> np.ndarray:
-    """A bit table that marks every phrase frequent in a shard: first those of up to two words, then longer ones made of them."""
-    table, known = np.zeros(bits // 8, np.uint8), 0
-    for size in range(min(2, max_words), max_words + 1):
-        table |= _bit_table(_frequent_hashes(texts, min_count, size, shards, table, known), bits)
-        known = size
-    return table
-
-
 def _bit_table(hashes: DataFrame, bits: int) -> np.ndarray:
     """A table of `bits` bits with one set for the first bits of each hash; collected in rows of 4 KB."""
-    place = F.shiftrightunsigned("hash", 65 - bits.bit_length())
+    place = F.shiftright("hash", HASH_BITS + 1 - bits.bit_length())
     rows = hashes.groupBy(F.shiftright(place, 15).alias("part")).agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit(32767))).alias("bits"))
     table = np.zeros((bits >> 15, 4096), np.uint8)
     for row in rows.collect():
@@ -161,7 +151,7 @@ def _phrase_counts(texts: DataFrame, table: np.ndarray, max_words: int) -> DataF
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, ids in _blocks(batches):
             yield _counted(lang, pa.nulls(1, pa.binary()), 0, np.array([np.count_nonzero(ids)]))
-            for size, places, _ in _phrases(ids, _hashes(lang, words), max_words, table, max_words):
+            for size, places, _ in _phrases(ids, _hashes(lang, words), max_words, table):
                 phrase = ids[places]
                 for step in range(1, size):
                     if step > 1:  # numbered anew, so that the product stays small
@@ -220,7 +210,7 @@ def mine_collocations(
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    table = _candidates(texts, min_count, max_words, shards, table_bits)
+    table = _bit_table(_frequent_hashes(texts, min_count, max_words, shards), table_bits)
     counts = _phrase_counts(texts, table, max_words).where(f"n >= {int(min_count)} or size = 0").checkpoint()
     known = counts.where("size > 0")
 
