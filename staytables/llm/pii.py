@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, card and phone numbers in their strict formats
 are always reported. Loose generators then propose further spans, which may
 overlap. Boosted trees judge those that no strict span covers, by their format
 and their surroundings. They learn from the corpus itself: strict spans, written
-so that the strict formats miss them, stand against its ordinary numbers. A span
+so that the strict formats miss them, and secrets that a name announces stand
+against its ordinary numbers and words. A span
 that the trees hold likely enough, by a threshold calibrated on documents not
 used for the trees, is reported.
 
@@ -30,14 +31,18 @@ STRICT = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Loose formats: anything written like an address, a number in groups, or a hardware or network address.
+#: Loose formats: anything written like an address, a number in groups, a hardware
+#: or network address, or a long word of letters and digits such as an access key.
 LOOSE = {
     "contact": r"(?:\G|(?<![^\s<>()\[\]|,;\x22]))[^\s<>()\[\]|,;\x22@]++@[^\s<>()\[\]|,;\x22@]++",
-    "number": r"(?:\G|(?<![0-9]))[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+",
+    "number": r"(?<![\p{L}0-9])[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+(?![\p{L}0-9])",
     "address": r"(?:\G|(?<![0-9A-Fa-f:-]))[0-9A-Fa-f]{1,4}+(?:[:-][0-9A-Fa-f]{1,4}+){3,7}+",
+    "secret": r"(?<![\p{L}0-9_+/-])(?=[A-Za-z_+/-]{0,60}[0-9])(?=[0-9_+/-]{0,60}[A-Za-z])[A-Za-z0-9_+/-]{16,}+",
 }
 #: A text must match this before a format is searched.
 GATES = {"email": "@", "contact": "@", "phone": r"\+", "ip": r"[0-9]\.[0-9]", "address": r"[0-9A-Fa-f][:-][0-9A-Fa-f]"}
+#: What announces a secret; such words are the ones that the trees learn as secrets.
+SECRET_NAME = r"(?i)(?:token|secret|key|passw(?:or)?d|pwd|credentials?)[\x22']?\s?[:=]\s?[\x22']?$"
 CONTEXT = r"(?i)(?:mail|phone|tel|call|fax|mobile|card|visa|account|iban|ssn|passport|address|ip|contact|id)\W{0,3}$"
 IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 AROUND = 16
@@ -95,10 +100,14 @@ def is_valid(span: Column) -> Column:
     )
 
 
+def text_before(span: Column, text: Column) -> Column:
+    """The few characters before a span."""
+    return F.substring(text, F.greatest(span["start"] - AROUND + 1, F.lit(1)).cast("int"), F.least(span["start"], F.lit(AROUND)).cast("int"))
+
+
 def format_features(span: Column, text: Column) -> Column:
     """Numbers that describe a candidate's format and surroundings."""
-    match = span["match"]
-    before = F.substring(text, F.greatest(span["start"] - AROUND + 1, F.lit(1)).cast("int"), F.least(span["start"], F.lit(AROUND)).cast("int"))
+    match, before = span["match"], text_before(span, text)
     after = F.substring(text, (span["end"] + 1).cast("int"), F.lit(1))
     count = lambda pattern: F.length(match) - F.length(F.regexp_replace(match, pattern, ""))
     return F.array(*[x.cast("double") for x in (
@@ -106,6 +115,7 @@ def format_features(span: Column, text: Column) -> Column:
         F.length(F.regexp_extract(match, "@(.*)$", 1)), F.length(F.regexp_extract(match, "^[0-9]+", 0)),
         F.length(F.regexp_extract(match, r"\.([A-Za-z]+)$", 1)), before.rlike(r"[\p{L}0-9]$"), before.rlike(r"\+$"),
         after.rlike(r"^[\p{L}0-9]"), before.rlike(CONTEXT),
+        span["kind"] == "secret", before.rlike(SECRET_NAME),
     )])
 
 
@@ -186,7 +196,7 @@ def _learn(rows: DataFrame) -> BoostedTrees:
 
 
 def fit_trees(docs: DataFrame, fit_rows: int, precision: float) -> BoostedTrees | None:
-    """Learn from the candidates of about `fit_rows` documents; None if they are all alike.
+    """Learn from the candidates of about `fit_rows` documents; None if personal data and ordinary numbers can't be told apart.
 
     Candidates outside the strict spans may be personal data too. Those that
     first trees cannot tell from disguised spans are therefore left out, and the
@@ -200,8 +210,9 @@ def fit_trees(docs: DataFrame, fit_rows: int, precision: float) -> BoostedTrees
     sample = with_candidates(docs.where((part < share) & F.col("text").rlike("[0-9@]")).checkpoint())
     sample = sample.select((part % 2).alias("part"), "text", "base", "free").checkpoint()
     values = format_features(F.col("span"), F.col("text")).alias("values")
-    ordinary = sample.select("part", "text", F.explode("free").alias("span")).select("part", values, F.lit(0.0).alias("label"))
-    rows = disguised_candidates(sample).select("part", values, F.lit(1.0).alias("label")).union(ordinary).persist()
+    named = (F.col("span.kind") == "secret") & text_before(F.col("span"), F.col("text")).rlike(SECRET_NAME)
+    found = sample.select("part", "text", F.explode("free").alias("span")).select("part", values, named.cast("double").alias("label"))
+    rows = disguised_candidates(sample).select("part", values, F.lit(1.0).alias("label")).union(found).persist()
     both = lambda some: some.where("part = 0").select("label").distinct().count() == 2
     try:
         if not both(rows):
@@ -211,8 +222,7 @@ def fit_trees(docs: DataFrame, fit_rows: int, precision: float) -> BoostedTrees
         alike = rows.where("label = 1").agg(F.percentile(score, F.lit(1 - precision))).first()[0]
         rest = rows.where((F.col("label") == 1) | (score < alike))
         if not both(rest):
-            trees.threshold = alike
-            return trees
+            return None
         trees = _learn(rest.where("part = 0"))
         scored = rest.where("part = 1").select(F.round(trees.score(F.col("values")), 2).alias("score"), "label")
         levels = scored.groupBy("score").agg(F.sum("label").alias("right"), F.count("label").alias("all")).orderBy(F.desc("score")).collect()

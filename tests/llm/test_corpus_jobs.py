@@ -88,6 +88,42 @@ def test_personal_data_matches_plain_patterns(docs, nothing):
     assert pii.find_personal_data(nothing).count() == 0
 
 
+def plain_spans(text: str) -> list[tuple]:
+    """Spans of the four strict formats, by start and then kind."""
+    found = [(m.start(), 0, m.end(), "email") for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    found += [(m.start(), 1, m.end(), "ip") for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if max(map(int, m[0].split("."))) < 256]
+    for order, kind, pattern in ((2, "card", r"[0-9]([\x20-]?[0-9])+"), (3, "phone", r"\+[0-9][\x20().0-9-]+[0-9]")):
+        for m in re.finditer(pattern, text):
+            digits = [int(d) for d in re.sub("[^0-9]", "", m[0])]
+            check = sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits)))
+            if 9 <= len(digits) <= 15 if kind == "phone" else 12 <= len(digits) <= 19 and check % 10 == 0:
+                found.append((m.start(), order, m.end(), kind))
+    return sorted(found)
+
+
+def test_strict_personal_data_matches_plain_patterns_on_random_texts(spark):
+    """Random signs, made up for the test, that often form addresses and numbers."""
+    rng = random.Random(6)
+    parts = ["a", "B.c", "@", "@x.yz", ".", "+", "+1", "0", "7", "42", "255", "256", "10.0.0.1", "4111 1111 1111 1111", " ", "-", "(", ")", "é", "\n"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(1500)]
+    rows = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in rows:
+        spans = plain_spans(texts[row.doc_id])
+        listed = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
+        assert (listed, row.base_sha256) == (listed, hashlib.sha256(listed.encode()).hexdigest())
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(s[1] == k for s in spans) for k in range(4)]
+
+
+def test_secrets_are_found_where_a_name_announces_them(spark):
+    """All secrets are made up for the test; plain identifiers of the same form are left alone."""
+    rng = random.Random(5)
+    word = lambda n: "".join(rng.choices("0123456789abcdef", k=n))
+    rows = [(i, f"{prose(i, 8)} {'token = ' if i % 2 else 'commit '}\"{word(40)}\" {prose(i + 1, 5)} +1 (017) 555-{1000 + i} 2024-01-{10 + i % 20}") for i in range(400)]
+    found = {r.doc_id: r.spans for r in pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert np.mean(["secret:" in found[i] for i in range(1, 400, 2)]) > 0.9
+    assert np.mean(["secret:" in found[i] for i in range(0, 400, 2)]) < 0.05
+
+
 def test_personal_data_beyond_the_strict_formats(spark):
     """All numbers and addresses are made up for the test; some ordinary numbers pass as cards."""
     rng = random.Random(4)
