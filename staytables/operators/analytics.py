@@ -358,3 +358,31 @@ def filter_contradictions(obs: DataFrame, filters: DataFrame) -> DataFrame:
     found = obs.where(F.col("listing_id").isNotNull()).withColumn("named", F.substring_index(F.trim(F.regexp_replace(named, r"(?U)\s+", " ")), " ", 1))
     wrong = found.where("named != ''").join(rooms.distinct(), "search_filter").where("named != asked")
     return wrong.groupBy("location_alias", "search_filter", "listing_id", "type").agg(F.count(F.lit(1)).alias("observations"))
+
+
+def price_index(sightings: DataFrame) -> DataFrame:
+    """Chained price index of each location, 100 on its first day with a price.
+
+    ``sightings`` has location_alias, ds_date, listing_id and price. A listing's
+    price of a day is its lowest above 0. Days are compared by listings priced on
+    both, so that a changing mix is no price change; the geometric mean of
+    their ratios moves the index, and days without such listings leave it as it is.
+
+    Only the first window sees listings. It looks at one listing of a location at
+    a time; all later steps work on a row per location and pair of days.
+    """
+    known = sightings.where("price > 0 and not isnan(price) and location_alias is not null and ds_date is not null and listing_id is not null")
+    daily = known.groupBy("location_alias", "listing_id", "ds_date").agg(F.min("price").alias("price"))
+    own = Window.partitionBy("location_alias", "listing_id").orderBy("ds_date")
+    moves = daily.select(
+        "location_alias", "ds_date", F.lag("ds_date").over(own).alias("before"), (F.log("price") - F.log(F.lag("price").over(own))).alias("step")
+    )
+    moves = moves.groupBy("location_alias", "ds_date", "before").agg(F.count(F.lit(1)).alias("matched"), F.avg("step").alias("step"))
+
+    by_location = Window.partitionBy("location_alias").orderBy("ds_date")
+    days = moves.select("location_alias", "ds_date").distinct().withColumn("before", F.lag("ds_date").over(by_location))
+    steps = days.join(moves, ["location_alias", "ds_date", "before"], "left")
+    total = F.sum(F.coalesce("step", F.lit(0.0))).over(by_location.rowsBetween(Window.unboundedPreceding, 0))
+    return steps.select(
+        "location_alias", "ds_date", F.coalesce("matched", F.lit(0)).cast("long").alias("matched"), F.exp("step").alias("ratio"), (100 * F.exp(total)).alias("price_index")
+    )

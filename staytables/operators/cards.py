@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from staytables.functions import amenities as A
 from staytables.functions import fields as X
 from staytables.functions import rooms as R
-from staytables.operators.extract import extract_cards
+from staytables.operators.extract import FIELD_SELECTORS, extract_cards
 
 # Host that card links are resolved against.
 LISTING_SITE = "https://example.com"
@@ -21,9 +21,14 @@ LISTING_SITE = "https://example.com"
 PAGE_COLUMNS = ["location_alias", "search_filter", "page_no", "ds"]
 
 
-def extract_page_cards(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Cards of every distinct page, with the page columns in ``keep``."""
-    return extract_cards(pages, keep=PAGE_COLUMNS if keep is None else keep)
+def extract_page_cards(pages: DataFrame, keep: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
+    """Cards of every distinct page, with the page columns in ``keep`` and the card fields in ``fields``.
+
+    The optimizer can't see into the extraction, so a job that needs few fields
+    names them, and only these are extracted and shuffled. By default all are.
+    """
+    wanted = None if fields is None else {name: FIELD_SELECTORS[name] for name in fields}
+    return extract_cards(pages, keep=PAGE_COLUMNS if keep is None else keep, fields=wanted)
 
 
 def clean_urls(cards: DataFrame, site: str = LISTING_SITE) -> DataFrame:

@@ -93,6 +93,12 @@ def parse_ds(ds: Column) -> Column:
     return ds.try_cast(T.TimestampNTZType())
 
 
+def ds_text(ds: Column) -> Column:
+    """A zone-less timestamp as 'yyyy-MM-dd HH:mm:ss.ffffff', always with six decimals."""
+    text = ds.cast(T.TimestampNTZType()).cast("string")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
+
+
 def conform_history(history: DataFrame, vocabulary: list[tuple[str, str]], keep_keys: bool = False) -> DataFrame:
     """Stored history in the declared schema: ds parsed, flags never null.
 

@@ -51,16 +51,18 @@ def resolve_search_alias(rows: DataFrame, plan: DataFrame) -> DataFrame:
     return rows.join(keyed, rows["search_alias"] == keyed["_alias"], "left").drop("_alias", "_rank")
 
 
-def clean_snapshots(rows: DataFrame) -> DataFrame:
-    """Typed listing fields of raw snapshot rows, one row per input row."""
+def amenity_labels() -> F.Column:
+    """Amenity labels of a raw snapshot row, from its list cell or else from column f, which has no spaces."""
+    from_f = F.when(F.col("f") == "[]", F.array().cast("array<string>")).otherwise(F.array_remove(F.split(F.col("f"), "·"), ""))
+    return F.when(F.col("basic_facilities").isNotNull(), X.decode_list(F.col("basic_facilities"))).otherwise(from_f)
+
+
+def clean_snapshots(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed listing fields of raw snapshot rows, one row per input row; ``keep`` names further columns to carry."""
     room_info = X.decode_list(F.col("room_info"))
     tokens = F.when(F.col("room_info").isNotNull(), room_info).otherwise(R.split_room_text(F.col("d")))
     rooms = R.token_columns(tokens)
     avg, count = X.legacy_rating_parts(F.col("g"))
-    from_f = F.when(
-        F.col("f") == "[]", F.array().cast("array<string>")
-    ).otherwise(F.array_remove(F.split(F.col("f"), "·"), ""))
-    amenities = F.when(F.col("basic_facilities").isNotNull(), X.decode_list(F.col("basic_facilities"))).otherwise(from_f)
     return rows.select(
         "file_name",
         "line_no",
@@ -72,7 +74,69 @@ def clean_snapshots(rows: DataFrame) -> DataFrame:
         X.clean_price(F.col("e")).alias("price"),
         avg.alias("avg_rating"),
         count.alias("n_reviews"),
-        amenities.alias("amenities"),
+        amenity_labels().alias("amenities"),
+        *(keep or []),
+    )
+
+
+def snapshot_observations(rows: DataFrame, plan: DataFrame, vocabulary: list[tuple[str, str]]) -> DataFrame:
+    """Typed observations of raw snapshot rows, one per row.
+
+    Location and search come from the file name, and the capture time is the
+    start of its day. Labels of rows whose amenity text has lost its spaces are
+    compared without spaces. Page and position follow from the line number.
+    """
+    raw = rows.withColumns({
+        "type": X.listing_type(F.col("c")),
+        "location": X.listing_location(F.col("c")),
+        "_exact": F.col("basic_facilities").isNotNull(),
+    })
+    typed = clean_snapshots(raw, keep=["type", "location", "_exact"])
+    typed = resolve_search_alias(typed, plan).withColumnRenamed("snapshot_date", "ds_date")
+    place = F.col("line_no") - 1
+    flags = {}
+    for label, column in vocabulary:
+        wanted = F.when(F.col("_exact"), F.lit(label)).otherwise(F.lit(label.replace(" ", "")))
+        flags[column] = F.coalesce(F.array_contains(F.col("amenities"), wanted), F.lit(False))
+    return typed.withColumns({
+        "ds": F.col("ds_date").cast("timestamp_ntz"),
+        "page_no": (F.floor(place / ROWS_PER_PAGE) + 1).cast("int"),
+        "card_pos": (place % ROWS_PER_PAGE).cast("int"),
+        **flags,
+    })
+
+
+def snapshot_changes(rows: DataFrame) -> DataFrame:
+    """Listings added, removed or changed between each file and the same search's previous one.
+
+    Listings are matched by their link, since the order of results is unstable; of
+    several rows with one link the first in the file counts. Every row is compared
+    with the file after it, so that one grouping by search, day and link brings
+    both sides together, however large a search is.
+    """
+    cells = SNAPSHOT_TEXT_COLUMNS[1:]
+    files = rows.select("file_name").distinct().select(
+        "file_name", file_search_alias(F.col("file_name")).alias("search_alias"), file_date(F.col("file_name")).alias("day")
+    ).where(F.col("day").isNotNull())
+    near = Window.partitionBy("search_alias").orderBy("day")
+    files = files.withColumns({"before": F.lag("day").over(near), "after": F.lead("day").over(near)})
+
+    first = rows.groupBy("file_name", "a").agg(F.min_by(F.struct(*cells), "line_no").alias("row"))
+    none = F.lit(None).cast(first.schema["row"].dataType)
+    sides = F.array(
+        F.struct(F.col("day").alias("snapshot_date"), F.col("before").alias("previous_date"), F.col("row").alias("new"), none.alias("old")),
+        F.struct(F.col("after").alias("snapshot_date"), F.col("day").alias("previous_date"), none.alias("new"), F.col("row").alias("old")),
+    )
+    dealt = first.join(files, "file_name").select("search_alias", F.col("a").alias("url"), F.explode(sides).alias("s")).select("search_alias", "url", "s.*")
+    dealt = dealt.where(F.col("snapshot_date").isNotNull() & F.col("previous_date").isNotNull())
+    pairs = dealt.groupBy("search_alias", "snapshot_date", "previous_date", "url").agg(
+        F.first("new", ignorenulls=True).alias("new"), F.first("old", ignorenulls=True).alias("old")
+    )
+    differing = F.array_compact(F.array(*[F.when(~F.col("new")[c].eqNullSafe(F.col("old")[c]), F.lit(c)) for c in cells]))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.size(differing) > 0, "changed")
+    found = pairs.select("*", change.alias("change"), differing.alias("differing")).where(F.col("change").isNotNull())
+    return found.select(
+        "search_alias", "snapshot_date", "previous_date", "url", "change", F.when(F.col("change") == "changed", F.col("differing")).alias("changed_columns")
     )
 
 

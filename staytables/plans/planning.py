@@ -159,3 +159,24 @@ def missing_pages(first_pages: DataFrame, pages: DataFrame, window_hours: int =
     ]
     absent = expected.join(captured, cond, "left_anti")
     return absent.select("page_id", "page_no", "page_url")
+
+
+def recapture_plan(facts: DataFrame, plan: DataFrame, per_page: int = PER_PAGE) -> DataFrame:
+    """Pages still to fetch so that every search of the plan is complete.
+
+    ``facts`` are one day's captures with location_alias, search_filter, page_no,
+    ds, page_id, banner_text and n_cards. A capture is usable if it shows a card or
+    a result banner; access checks and empty pages show neither. A search's latest
+    usable first page says how many pages it has. Without one, only the first page
+    is listed, since the others are not known before it is captured.
+    """
+    search = ["location_alias", "search_filter"]
+    usable = facts.where((F.col("n_cards") > 0) | F.col("banner_text").isNotNull())
+    pages = F.coalesce(n_pages(F.col("banner_text"), per_page), F.lit(1))
+    first = usable.where("page_no = 1").groupBy(*search).agg(F.max_by(pages, F.struct("ds", "page_id")).alias("n_pages"))
+    later = F.when(F.col("n_pages") > 1, F.sequence(F.lit(2), F.col("n_pages"))).otherwise(F.array().cast("array<int>"))
+    wanted = F.when(F.col("n_pages").isNull(), F.array(F.lit(1))).otherwise(later)
+    expected = plan.join(first, search, "left").select(*search, "page_url", F.explode(wanted).alias("page_no"))
+    missing = expected.join(usable.select(*search, "page_no").distinct(), [*search, "page_no"], "left_anti")
+    url = F.when(F.col("page_no") == 1, F.col("page_url")).otherwise(next_page_url(F.col("page_url"), (F.col("page_no") - 1) * per_page))
+    return missing.select(*search, "page_no", url.alias("page_url"))

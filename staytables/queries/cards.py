@@ -30,43 +30,43 @@ def raw_snapshot_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_urls(spark: SparkSession, root: str) -> DataFrame:
-    return C.clean_urls(_cards(spark, root, keep=[]))
+    return C.clean_urls(_cards(spark, root, keep=[], fields=["href"]))
 
 
 def clean_titles(spark: SparkSession, root: str) -> DataFrame:
-    return C.clean_titles(_cards(spark, root, keep=[]))
+    return C.clean_titles(_cards(spark, root, keep=[], fields=["title_text"]))
 
 
 def split_top_row(spark: SparkSession, root: str) -> DataFrame:
-    return C.split_top_row(_cards(spark, root, keep=[]))
+    return C.split_top_row(_cards(spark, root, keep=[], fields=["top_row_text"]))
 
 
 def room_tokens(spark: SparkSession, root: str) -> DataFrame:
-    return C.room_tokens(_cards(spark, root, keep=[]))
+    return C.room_tokens(_cards(spark, root, keep=[], fields=["room_text"]))
 
 
 def room_columns(spark: SparkSession, root: str) -> DataFrame:
-    return C.room_columns(_cards(spark, root, keep=[]))
+    return C.room_columns(_cards(spark, root, keep=[], fields=["room_text"]))
 
 
 def room_columns_compat(spark: SparkSession, root: str) -> DataFrame:
-    return C.room_columns(_cards(spark, root, keep=[]), compat=True)
+    return C.room_columns(_cards(spark, root, keep=[], fields=["room_text"]), compat=True)
 
 
 def clean_prices(spark: SparkSession, root: str) -> DataFrame:
-    return C.clean_prices(_cards(spark, root, keep=[]))
+    return C.clean_prices(_cards(spark, root, keep=[], fields=["price_text"]))
 
 
 def clean_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return C.clean_ratings(_cards(spark, root, keep=[]))
+    return C.clean_ratings(_cards(spark, root, keep=[], fields=["rating_text"]))
 
 
 def split_amenities(spark: SparkSession, root: str) -> DataFrame:
-    return C.split_amenities(_cards(spark, root, keep=[]))
+    return C.split_amenities(_cards(spark, root, keep=[], fields=["amenity_text"]))
 
 
 def encode_amenities(spark: SparkSession, root: str) -> DataFrame:
-    return C.encode_amenities(_cards(spark, root, keep=[]), Tables(spark, root).vocabulary_list())
+    return C.encode_amenities(_cards(spark, root, keep=[], fields=["amenity_text"]), Tables(spark, root).vocabulary_list())
 
 
 def card_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +78,7 @@ def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unknown_amenities(spark: SparkSession, root: str) -> DataFrame:
-    return C.unknown_amenities(_cards(spark, root, keep=[]), Tables(spark, root).vocabulary_list())
+    return C.unknown_amenities(_cards(spark, root, keep=[], fields=["href", "amenity_text"]), Tables(spark, root).vocabulary_list())
 
 
 def listing_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +98,7 @@ def search_rank_history(spark: SparkSession, root: str) -> DataFrame:
     """Position of each listing in each captured search result."""
     from staytables.functions.fields import clean_url, listing_id
 
-    cards = _cards(spark, root, keep=["location_alias", "search_filter", "page_no", "ds"])
+    cards = _cards(spark, root, keep=["location_alias", "search_filter", "page_no", "ds"], fields=["href"])
     rank = ((F.col("page_no") - 1) * 20 + F.col("card_pos") + 1).cast("int")
     return cards.select(
         "page_id",

@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from staytables import schema as S
 from staytables.operators import observations as O
 from staytables.operators.cards import extract_page_cards
 from staytables.sources.tables import Tables
 
 
-def cards(spark: SparkSession, root: str, keep: list[str] | None = None) -> DataFrame:
-    """Cards of every distinct page; ``keep`` names the page columns carried along
-    (all page columns by default; the Python stage stops column pruning, so
-    jobs that need none pass an empty list)."""
-    return extract_page_cards(Tables(spark, root).pages(), keep=keep)
+def cards(spark: SparkSession, root: str, keep: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
+    """Cards of every distinct page; ``keep`` names the page columns and ``fields`` the
+    card fields carried along (all by default; the Python stage stops column
+    pruning, so jobs name what they need)."""
+    return extract_page_cards(Tables(spark, root).pages(), keep=keep, fields=fields)
 
 
 def _every_row(table: DataFrame) -> DataFrame:
@@ -23,12 +25,22 @@ def _every_row(table: DataFrame) -> DataFrame:
 
 
 def page_listing_rows(
-    spark: SparkSession, root: str, keep_keys: bool = True, pick: Callable[[DataFrame], DataFrame] = _every_row
+    spark: SparkSession,
+    root: str,
+    keep_keys: bool = True,
+    pick: Callable[[DataFrame], DataFrame] = _every_row,
+    fields: list[str] | None = None,
 ) -> DataFrame:
-    """Typed observation rows of every card of every distinct page that ``pick`` keeps."""
+    """Typed observation rows of every card of every distinct page that ``pick`` keeps.
+
+    With ``fields``, only these card fields are extracted, and columns made from
+    others are null or false; callers must not read those.
+    """
     t = Tables(spark, root)
     vocab = t.vocabulary_list()
-    rows = O.listing_rows(extract_page_cards(pick(t.pages())), vocab)
+    found = extract_page_cards(pick(t.pages()), fields=fields)
+    found = found.withColumns({name: F.lit(None).cast("string") for name in S.CARD_FIELDS if name not in found.columns})
+    rows = O.listing_rows(found, vocab)
     return O.conform(rows, O.flag_columns(vocab), keep_keys=keep_keys)
 
 
@@ -37,15 +49,18 @@ def history_rows(spark: SparkSession, root: str, keep_keys: bool = True) -> Data
     return O.conform_history(t.history(), t.vocabulary_list(), keep_keys=keep_keys)
 
 
-def observations(spark: SparkSession, root: str, pick: Callable[[DataFrame], DataFrame] = _every_row) -> DataFrame:
+def observations(
+    spark: SparkSession, root: str, pick: Callable[[DataFrame], DataFrame] = _every_row, fields: list[str] | None = None
+) -> DataFrame:
     """Observation rows from pages unioned with the conformed history, keys included.
 
     ``pick`` narrows both tables before any page is tokenized; it may use the
-    columns they share, such as search_filter and location_alias.
+    columns they share, such as search_filter and location_alias. ``fields`` names
+    the card fields that the caller's columns come from.
     """
     t = Tables(spark, root)
     history = O.conform_history(pick(t.history()), t.vocabulary_list(), keep_keys=True)
-    return page_listing_rows(spark, root, pick=pick).unionByName(history)
+    return page_listing_rows(spark, root, pick=pick, fields=fields).unionByName(history)
 
 
 def early_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -139,3 +139,12 @@ def duplicate_page_captures(spark: SparkSession, root: str) -> DataFrame:
         (F.col("rows") - F.col("captures")).alias("repeated_rows"),
         F.coalesce(F.col("lo") == F.col("hi"), F.lit(True)).alias("same_html"),
     )
+
+
+def recapture_plan(spark: SparkSession, root: str, run_date: dt.date | None = None, site: str = P.SEARCH_SITE) -> DataFrame:
+    """Every page still to fetch to complete a capture day that was interrupted or blocked; the latest day by default."""
+    t = Tables(spark, root)
+    run_date = run_date or t.pages().agg(F.max(F.to_date("ds"))).first()[0]
+    day = t.pages().where(F.to_date("ds") == F.lit(run_date))
+    facts = extract_page_facts(day, keep=["location_alias", "search_filter", "page_no", "ds"])
+    return P.recapture_plan(facts, P.search_plan(t.locations(), t.search_filters(), site))

@@ -128,3 +128,8 @@ def extend_amenity_flags(spark: SparkSession, root: str) -> DataFrame:
     extended = V.extend_vocabulary(t.vocabulary(), t.approved()).checkpoint()
     extended.where("not accepted").write.mode("overwrite").parquet(f"{fresh_dir(spark, 'vocabulary')}/refused_approvals")
     return extended.select("position", "amenity", "column_name", "accepted")
+
+
+def listing_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Listings added, removed or changed between a search's consecutive daily snapshots."""
+    return N.snapshot_changes(Tables(spark, root).daily_snapshots())
