@@ -10,7 +10,7 @@ from staytables.functions import fields as X
 from staytables.operators import analytics as AN
 from staytables.operators import graph
 from staytables.operators import snapshots as N
-from staytables.plans.planning import search_plan
+from staytables.plans import planning as P
 from staytables.queries.common import early_rows, history_rows, observations, page_listing_rows
 from staytables.queries.snapshots import all_snapshot_rows
 from staytables.session import fresh_dir
@@ -128,7 +128,7 @@ def _sightings(spark: SparkSession, root: str) -> DataFrame:
         X.listing_id(F.col("a")).alias("listing_id"),
         X.clean_price(F.col("e")).alias("price"),
     )
-    return stored.unionByName(N.resolve_search_alias(raw, search_plan(t.locations(), t.search_filters())).select(*columns))
+    return stored.unionByName(N.resolve_search_alias(raw, P.search_plan(t.locations(), t.search_filters())).select(*columns))
 
 
 def location_price_index(spark: SparkSession, root: str) -> DataFrame:

@@ -43,4 +43,4 @@ def latest_listings_stream(spark: SparkSession, root: str, source: str | None =
     base = fresh_dir(spark, "latest-stream")
     for _ in range(2):
         J.latest_listings_stream(spark, source or page_source(root), f"{base}/table", f"{base}/checkpoint", vocab)
-    return spark.read.parquet(J.latest_version(spark, f"{base}/table")).select("listing_id", *AN.LATEST_COLUMNS)
+    return spark.read.parquet(f"{base}/table").select("listing_id", *AN.LATEST_COLUMNS)

@@ -64,3 +64,9 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("file:"):
         os.makedirs(path[len("file:"):], exist_ok=True)
     return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote in this run and has put to use."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

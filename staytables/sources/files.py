@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staytables import schema as S
+from staytables.session import discard
 
 #: Rows of a snapshot file that are handed on at once.
 BATCH_ROWS = 5000
@@ -138,4 +139,4 @@ def write_location_files(rows: DataFrame, folder: str, flags: list[str]) -> None
         path = part.getPath()
         alias = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName(path.getParent().getName()[len("_file="):])
         files.rename(path, fs_package.Path(target, f"{alias}.parquet"), replace)
-    source.getFileSystem(conf).delete(source, True)
+    discard(spark, staged)

@@ -16,7 +16,7 @@ location-day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staytables.operators import analytics as AN
@@ -24,6 +24,7 @@ from staytables.operators import cards as C
 from staytables.operators import observations as O
 from staytables.operators.extract import extract_cards, extract_page_facts
 from staytables.schema import PAGES_SCHEMA
+from staytables.session import checkpoint_root, discard
 from staytables.sources import storage
 
 
@@ -125,6 +126,14 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
     return f"{table.rstrip('/')}/{names[-1]}" if names else None
 
 
+#: Parts of the latest-state table.
+STATE_PARTS = 64
+
+
+def _state_part() -> Column:
+    return F.pmod(F.xxhash64("listing_id"), F.lit(STATE_PARTS)).cast("int")
+
+
 def latest_listings_stream(
     spark: SparkSession,
     source: str,
@@ -136,25 +145,34 @@ def latest_listings_stream(
 ) -> None:
     """Keep the latest-state listing table up to date from the page stream.
 
-    Each micro-batch's rows are upserted into the table: the newest
-    committed version is merged with the batch (a later observation wins,
-    see :func:`merge_latest`) and written as the next version. Merging a
-    batch twice changes nothing, so a replayed batch, or a fresh checkpoint
-    over an existing table, is simply merged again; arrival order does not
-    change the table either.
+    The table is partitioned by a hash of listing_id. Each micro-batch merges its
+    rows into the parts that they fall into (a later observation wins, see
+    :func:`merge_latest`) and overwrites only these, so its cost follows the batch
+    and not the table. The merged parts are first written beside the table; a batch
+    that is repeated after a failure puts them in place again, so that no part is
+    lost half-way. Arrival order does not change the table.
     """
     pages = read_page_stream(spark, source, max_files_per_trigger)
     rows = O.listing_rows(extract_cards(pages, keep=C.PAGE_COLUMNS), vocabulary, site)
     keyed = rows.select("listing_id", *AN.LATEST_COLUMNS, *AN.STATE_KEYS)
+    checkpoint_root(spark)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        versions = committed_versions(spark, table)
-        updates = AN.latest_state(batch)
-        number = 0
-        if versions:
-            number = int(versions[-1].split("=")[1]) + 1
-            updates = AN.merge_latest(spark.read.parquet(f"{table.rstrip('/')}/{versions[-1]}"), updates)
-        updates.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={number:012d}")
+        session = batch.sparkSession
+        merged = f"{table.rstrip('/')}_merged/{session.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        if f"batch={batch_id:012d}" not in committed_versions(session, merged):
+            state = AN.latest_state(batch).withColumn("part", _state_part()).checkpoint()
+            # At most one number for each part of the table.
+            parts = [r["part"] for r in state.select("part").distinct().collect()]
+            if not parts:
+                return
+            if storage.table_exists(session, table):
+                stored = session.read.parquet(table).where(F.col("part").isin(parts))
+                state = AN.merge_latest(stored, state).withColumn("part", _state_part())
+            state.write.mode("overwrite").parquet(f"{merged}/batch={batch_id:012d}")
+        ready = session.read.parquet(f"{merged}/batch={batch_id:012d}").repartition("part")
+        ready.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table)
+        discard(session, f"{merged}/batch={batch_id:012d}")
 
     query = (
         keyed.writeStream.option("checkpointLocation", checkpoint)

@@ -1,6 +1,7 @@
 """Stream jobs: restarts lose and repeat no pages, and match the batch jobs."""
 
 import tempfile
+from pathlib import Path
 
 from pages import card_html, page_html, pages_frame, ts
 
@@ -52,8 +53,23 @@ def test_latest_and_counts_streams_match_batch(spark):
         J.capture_counts_stream(spark, f"{src}/*", f"{base}/counts", f"{base}/ck2")
     rows = O.listing_rows(extract_cards(pages_frame(spark, all_rows), keep=C.PAGE_COLUMNS), VOCAB)
     want = AN.latest_state(rows).select("listing_id", *AN.LATEST_COLUMNS)
-    got = spark.read.parquet(J.latest_version(spark, f"{base}/latest")).select("listing_id", *AN.LATEST_COLUMNS)
+    got = spark.read.parquet(f"{base}/latest").select("listing_id", *AN.LATEST_COLUMNS)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     counts = {(r.location_alias, str(r.ds_date)): (r.pages, r.cards) for r in spark.read.parquet(J.latest_version(spark, f"{base}/counts")).collect()}
     assert counts == {("harbor", "2024-03-05"): (2, 3), ("harbor", "2024-03-01"): (1, 1), ("cove", "2024-03-06"): (1, 0), ("cove", "2024-03-07"): (1, 1)}
     assert {r.listing_id: r.price for r in got.collect()}[2] == 75.0
+
+
+def test_latest_state_rewrites_only_parts_that_a_batch_touches(spark):
+    base = tempfile.mkdtemp(prefix="staytables-stream-")
+    run = lambda: J.latest_listings_stream(spark, f"{base}/source/*", f"{base}/latest", f"{base}/ck", VOCAB)
+    many = [(i, "harbor", "", 1, f"u{i}", ts("2024-03-01"), page_html([card_html(20 * i + k) for k in range(20)])) for i in range(10)]
+    pages_frame(spark, many).write.parquet(f"{base}/source/arrival=0")
+    run()
+    files = lambda: {p for p in Path(f"{base}/latest").rglob("*.parquet")}
+    before = files()
+    pages_frame(spark, [(99, "harbor", "", 1, "u", ts("2024-03-02"), page_html([card_html(7, price="$5 / night")]))]).write.parquet(f"{base}/source/arrival=1")
+    run()
+    assert len(before) > 30 and len(before - files()) == len(files() - before) == 1
+    found = {r.listing_id: r.price for r in spark.read.parquet(f"{base}/latest").collect()}
+    assert len(found) == 200 and found[7] == 5.0 and found[8] == 1250.0
