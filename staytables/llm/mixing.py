@@ -110,7 +110,12 @@ def mix_sources(
     return chosen.unionByName(last.select("doc_id", *LEVELS, "tokens", F.col("whole").alias("epoch")))
 
 
-def keep_mixed(docs: DataFrame, domain: Column, budget_share: float, weights: dict[tuple[str, ...], float] | None = None) -> DataFrame:
-    """The documents chosen when none is repeated, with all their columns."""
-    chosen = mix_sources(docs, domain, budget_share, max_epochs=1, weights=weights)
-    return docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+def apply_mix(docs: DataFrame, domain: Column, weights: dict[tuple[str, ...], float] | None = None) -> DataFrame:
+    """The documents as the mix uses them, with all their columns: as many tokens as came in, at the target weights.
+
+    Small sources are repeated, up to four times, and large ones give up as much. A
+    document comes once for each epoch that uses it; rows that share a doc_id come
+    together. Rows without doc_id go.
+    """
+    uses = mix_sources(docs, domain, weights=weights).select(F.col("doc_id").alias("_used"), F.col("epoch").alias("_epoch")).distinct()
+    return docs.join(uses, docs["doc_id"] == uses["_used"]).select(*[docs[c] for c in docs.columns])
