@@ -15,9 +15,6 @@ from staytables.llm import exact_dedup, mixing, packing, quality, similarity_joi
 from staytables.llm.queries import source_group
 from staytables.session import fresh_dir
 
-#: Share of the remaining tokens that the mix keeps; the rest is what large sources have too much of.
-MIX_SHARE = 0.8
-
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality model accepts; rows without doc_id, which it cannot name, go."""
@@ -37,8 +34,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that bring the sources closer to balanced weights, none of them repeated."""
-    return mixing.keep_mixed(docs, source_group(), MIX_SHARE)
+    """Documents at balanced weights: small sources are repeated and large ones trimmed by as much."""
+    return mixing.apply_mix(docs, source_group())
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
