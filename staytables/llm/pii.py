@@ -40,7 +40,7 @@ LOOSE = {
     "secret": r"(?<![\p{L}0-9_+/-])(?=[A-Za-z_+/-]{0,60}[0-9])(?=[0-9_+/-]{0,60}[A-Za-z])[A-Za-z0-9_+/-]{16,}+",
 }
 #: A text must match this before a format is searched.
-GATES = {"email": "@", "contact": "@", "phone": r"\+", "ip": r"[0-9]\.[0-9]", "address": r"[0-9A-Fa-f][:-][0-9A-Fa-f]"}
+GATES = {"email": "@", "contact": "@", "phone": r"\+", "ip": r"[0-9]\.[0-9]", "address": r"[0-9A-Fa-f][:-][0-9A-Fa-f]", "secret": r"[0-9][A-Za-z_+/-]|[A-Za-z_+/-][0-9]"}
 #: What announces a secret; such words are the ones that the trees learn as secrets.
 SECRET_NAME = r"(?i)(?:token|secret|key|passw(?:or)?d|pwd|credentials?)[\x22']?\s?[:=]\s?[\x22']?$"
 CONTEXT = r"(?i)(?:mail|phone|tel|call|fax|mobile|card|visa|account|iban|ssn|passport|address|ip|contact|id)\W{0,3}$"
