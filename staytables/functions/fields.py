@@ -32,7 +32,7 @@ LEGACY_RATING_COMPAT_PATTERN = r";([0-9]+(?:\.[0-9]+)?) reviews\x{00A0}\(([0-9]+
 
 # A whole list literal of quoted strings, with an optional last comma.
 _ITEM = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
-LIST_PATTERN = rf"(?s)^\s*+\[\s*+(?:{_ITEM}\s*+(?:,\s*+{_ITEM}\s*+)*+)?+\]\s*+\z"
+LIST_PATTERN = rf"(?s)^\s*+\[\s*+(?:{_ITEM}\s*+(?:,\s*+{_ITEM}\s*+)*+(?:,\s*+)?+)?+\]\s*+\z"
 
 
 def _group(text: Column, pattern: str, idx: int) -> Column:
@@ -123,5 +123,6 @@ def decode_list(cell: Column) -> Column:
     Items may be quoted with ' or ". Null stays null; an invalid literal
     gives null.
     """
-    literal = F.when(cell.rlike(LIST_PATTERN), cell)
+    # JSON has no last comma, and only one outside of all items stands right before the end.
+    literal = F.when(cell.rlike(LIST_PATTERN), F.regexp_replace(cell, r",\s*\]\s*\z", "]"))
     return F.from_json(literal, "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})

@@ -136,7 +136,7 @@ def test_lists_that_are_no_literal_give_null(spark):
     cells = ["['Wifi', \"Chef's kitchen\"]", "[]", "['a',]", "[1, 2]", "['a'] junk", "['a' 'b']", None]
     rows = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, cell string")
     got = {r.i: r.x for r in rows.select("i", decode_list(F.col("cell")).alias("x")).collect()}
-    assert got[0] == ["Wifi", "Chef's kitchen"] and got[1] == []
+    assert got[0] == ["Wifi", "Chef's kitchen"] and got[1] == [] and got[2] == ["a"]
     assert [got[i] for i in (3, 4, 5, 6)] == [None] * 4
 
 
