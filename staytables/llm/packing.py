@@ -4,9 +4,10 @@ Every document is tokenized once, ended with a separator token, and routed to
 the smallest context size (tier) that holds it; longer documents first give
 away full sequences of the largest tier. Each tier is packed on its own, and
 the gap that a document leaves in a long window is filled with documents of
-shorter tiers, the last of which may be cut. All windows are therefore exactly
-full, except one at the end of each Spark partition. Sequences are dealt to
-training steps of equal token counts, each step holding one context size.
+shorter tiers, the last of which may be cut. What is left at the end of a Spark
+partition is cut into sequences of powers of two, so nothing is padded. Sequences
+are dealt to training steps of equal token counts, each step holding one context
+size; those shorter than any tier share a step.
 
 Packing is local to a partition: no text or token is shuffled, a lost task is
 redone alone, and memory is bounded by `pool_tokens`, whatever the input size.
@@ -109,9 +110,10 @@ class _Packer:
 
     def window(self, tier: int, pieces: list[tuple]) -> None:
         """Write one sequence; pieces are (doc_id, start, ids, document tokens)."""
-        step = self.open_steps.get(tier)
+        group = tier if tier in self.tiers else 0
+        step = self.open_steps.get(group)
         if step is None or step[1] + tier > self.step_tokens:
-            step = self.open_steps[tier] = [self.steps, 0]
+            step = self.open_steps[group] = [self.steps, 0]
             self.steps += 1
         step[1] += tier
         offset = 0
@@ -149,8 +151,17 @@ class _Packer:
         return []
 
     def close(self, left: list[tuple]) -> None:
-        if left:
-            self.window(self.tiers[-1], left)
+        """Write what fills no window in sequences of powers of two, the longest first."""
+        while left:
+            size = need = 1 << (sum(len(p[2]) // 4 for p in left).bit_length() - 1)
+            pieces = []
+            while need:
+                doc_id, start, ids, total = left.pop(0)
+                if len(ids) // 4 > need:
+                    left.insert(0, (doc_id, start + need, ids[4 * need:], total))
+                pieces.append((doc_id, start, ids[:4 * need], total))
+                need -= len(pieces[-1][2]) // 4
+            self.window(size, pieces)
 
     def batch(self) -> pa.RecordBatch:
         names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "tier", "step_id"]

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from staytables.llm import exact_dedup, language, licenses, mixing, packing, pii, quality, similarity_join, topk, toxicity
 
@@ -158,6 +159,9 @@ def test_packing_holds_every_token_once(docs, texts, nothing):
         assert places.get(p.sequence_id, 0) == p.offset
         places[p.sequence_id] = p.offset + p.length
         assert places[p.sequence_id] <= p.tier
+    # Nothing is padded, however few documents a partition holds.
+    spread = packing.pack_documents(docs.repartition(7)).groupBy("sequence_id", "tier").agg(F.sum("length").alias("size")).collect()
+    assert all(s.size == s.tier and s.tier & (s.tier - 1) == 0 for s in spread)
     assert packing.pack_documents(nothing).count() == 0
 
 
@@ -221,7 +225,6 @@ def test_top_products_match_brute_force(spark):
 def test_shortages_go_to_siblings_first(spark):
     rows = [(i, "x" * 400, "en", "small") for i in range(10)] + [(100 + i, "x" * 400, "en", "large") for i in range(400)]
     rows += [(1000 + i, "x" * 400, "de", "other") for i in range(400)]
-    from pyspark.sql import functions as F
 
     docs = spark.createDataFrame([(*r, 0) for r in rows], DOCS)
     weights = {("web", "en"): 1, ("web", "de"): 1, ("web", "en", "small"): 1, ("web", "en", "large"): 1}
