@@ -9,18 +9,17 @@ reads it again, so that a stage that fails can be repeated from files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staytables.llm import exact_dedup, mixing, packing, quality, similarity_join
 from staytables.llm.queries import source_group
+from staytables.llm.text import without_texts
 from staytables.session import fresh_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality model accepts; rows without doc_id, which it cannot name, go."""
     scores = quality.score_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    rejected = scores.where("predicted = 0").select("doc_id").distinct()
-    return docs.where(F.col("doc_id").isNotNull()).join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return without_texts(docs.where("doc_id is not null"), scores.where("predicted = 0").select("doc_id", "text_hash"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -97,7 +97,7 @@ def fit(values: np.ndarray, classes: np.ndarray, to_pooled: float = 0.1, to_iden
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, held_fold: int = 0, threshold: float = 0.3, fit_rows: int = 20_000) -> DataFrame:
-    """(doc_id, held_out, score, predicted) of every document.
+    """(doc_id, held_out, score, predicted, text_hash) of every document.
 
     The model learns from about `fit_rows` labelled documents outside
     `held_fold` and reads nothing but text. A null text counts as empty and is
@@ -121,9 +121,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, held_fold:
             values = np.array([statistics(t) for t in texts]).reshape(-1, STATISTICS)
             scores = model.scores(values) if model else np.full(len(texts), default)
             yield pa.RecordBatch.from_arrays(
-                [piece["doc_id"], piece["held_out"], pa.array(scores), pa.array((scores >= threshold).astype(np.int32))],
-                ["doc_id", "held_out", "score", "predicted"],
+                [piece["doc_id"], piece["held_out"], pa.array(scores), pa.array((scores >= threshold).astype(np.int32)), piece["text_hash"]],
+                ["doc_id", "held_out", "score", "predicted", "text_hash"],
             )
 
-    rows = docs.select(F.col("doc_id").cast("long"), held.alias("held_out"), F.col("text").cast("string"))
-    return rows.mapInArrow(score, "doc_id long, held_out boolean, score double, predicted int")
+    rows = docs.select(F.col("doc_id").cast("long"), held.alias("held_out"), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash"))
+    return rows.mapInArrow(score, "doc_id long, held_out boolean, score double, predicted int, text_hash long")

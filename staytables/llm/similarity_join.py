@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staytables.llm.text import mix64, texts_of
+from staytables.llm.text import mix64, texts_of, without_texts
 from staytables.operators.graph import connected_groups, settled
 from staytables.session import checkpoint_root
 
@@ -118,7 +118,7 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
-    """(doc_id, node, n, bits, prefix): each text's set number, set size, bitmap and rarest shingles in order."""
+    """(doc_id, text_hash, node, n, bits, prefix): each text's set number, set size, bitmap and rarest shingles in order."""
     frequent, counts = frequent_shingles(docs)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,11 +136,12 @@ def _profiles(docs: DataFrame) -> DataFrame:
             offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
             values = pa.array(np.concatenate(prefixes) if prefixes else np.empty(0, np.int64))
             yield pa.RecordBatch.from_arrays(
-                [piece["doc_id"], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(bits, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets), values)],
-                ["doc_id", "node", "n", "bits", "prefix"],
+                [piece["doc_id"], piece["text_hash"], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(bits, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets), values)],
+                ["doc_id", "text_hash", "node", "n", "bits", "prefix"],
             )
 
-    return docs.mapInArrow(run, "doc_id long, node long, n int, bits binary, prefix array<long>")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return rows.mapInArrow(run, "doc_id long, text_hash long, node long, n int, bits binary, prefix array<long>")
 
 
 def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -362,16 +363,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         groups = _groups(links.unionByName(more))
 
     # Copies carry their node's group; texts that share no shingle are groups of their node.
-    rows = profiles.select("doc_id", "node", "n").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    rows = profiles.select("doc_id", "text_hash", "node", "n").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     smallest = rows.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return rows.join(smallest, "group", "left").select(
         "doc_id",
         F.col("n").cast("long").alias("n_shingles"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
+        "text_hash",
     )
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The document with the smallest doc_id of each group, with all its columns."""
-    gone = near_duplicate_groups(docs).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest doc_id of each group, with all its columns.
+
+    Where a doc_id has several texts, each is kept or dropped for itself.
+    """
+    gone = near_duplicate_groups(docs).where("component_id != doc_id").select("doc_id", "text_hash")
+    return without_texts(docs, gone)

@@ -23,6 +23,13 @@ def fold_of(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds, F.lit(0))
 
 
+def without_texts(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents but for the given (doc_id, text_hash), the hash being Spark's xxhash64 of the text."""
+    gone = gone.distinct().toDF("gone_id", "gone_hash")
+    same = (docs["doc_id"] == gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["gone_hash"])
+    return docs.join(gone, same, "left_anti")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, keep: Column, fit_rows: int) -> DataFrame:
     """(text, label) of about `fit_rows` labelled documents, chosen by a hash of the id.
 

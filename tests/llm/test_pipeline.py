@@ -48,3 +48,12 @@ def test_each_stage_takes_effect_and_keeps_the_rest(spark, root):
 def test_one_source_is_used_whole(spark, root):
     docs = spark.read.parquet(f"{root}/documents.parquet").where("source = 'large'")
     assert corpus_pipeline.mix(spark, docs, root).count() == docs.count()
+
+
+def test_texts_that_share_an_id_are_judged_for_themselves(spark, root):
+    text, other, junk = prose(7, 100) + ".", prose(8, 100) + ".", "!!! $$$ 11 %% " * 30
+    docs = spark.createDataFrame([(3, text), (5, text + " one more"), (5, other)], "doc_id long, text string")
+    assert sorted(map(tuple, corpus_pipeline.drop_near_copies(spark, docs, root).collect())) == [(3, text), (5, other)]
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    docs = docs.unionByName(spark.createDataFrame([(5000, junk), (5000, other)], docs.schema))
+    assert [r.text for r in corpus_pipeline.keep_good(spark, docs, root).where("doc_id = 5000").collect()] == [other]
