@@ -173,3 +173,38 @@ def test_price_by_room_type(spark):
         typ = None if typ != typ else typ
         want.append((loc, month, typ, g.listing_id.dropna().nunique(), len(g), g.price.min(), g.price.mean(), g.price.max()))
     assert got == as_set(want)
+
+
+def test_prices_by_day_equal_a_plain_loop(spark):
+    obs, _ = frames(spark)
+    groups = {}
+    for r in obs.collect():
+        groups.setdefault((r.location_alias, r.search_filter, r.ds_date), []).append(r.price)
+    rows = AN.price_by_location_day(obs).collect()
+    assert len(rows) == len(groups)
+    for *key, observations, priced, least, most, mean in rows:
+        prices = [p for p in groups[tuple(key)] if p is not None]
+        assert (observations, priced) == (len(groups[tuple(key)]), len(prices))
+        assert (least, most) == ((min(prices), max(prices)) if prices else (None, None))
+        assert mean is None if not prices else abs(mean - sum(prices) / len(prices)) < 1e-9
+
+
+def test_room_type_shares_equal_a_plain_count(spark):
+    rows = [("a", "Room"), ("a", "Room"), ("a", None), ("a", "Loft"), ("b", "Loft")]
+    found = AN.room_type_mix(spark.createDataFrame(rows, "location_alias string, type string")).collect()
+    assert {tuple(r) for r in found} == {("a", "Room", 2, 0.5), ("a", None, 1, 0.25), ("a", "Loft", 1, 0.25), ("b", "Loft", 1, 1.0)}
+
+
+def test_superhost_share_equals_plain_sets(spark):
+    obs, _ = frames(spark)
+    found = {}
+    for r in obs.collect():
+        both = found.setdefault((r.location_alias, r.ds_date), {"": set(), "super_hosts": set()})
+        both[r.search_filter].add(r.listing_id)
+    rows = AN.superhost_share(obs).collect()
+    assert len(rows) == len(found)
+    for r in rows:
+        both = found[r.location_alias, r.ds_date]
+        listed = both[""] - {None}
+        assert (r.all_listings, r.superhost_listings) == (len(listed), len(listed & both["super_hosts"]))
+        assert r.share == (len(listed & both["super_hosts"]) / len(listed) if listed else None)
