@@ -8,11 +8,13 @@ different letters a letter group occurs, in either class. A rare expression is
 therefore judged alike by both models, and forms never seen in training are
 judged by the letters that they share with known ones.
 
-A text's score follows the log-likelihood ratios (toxic to ordinary) of its words
-above `STRONG`, which ordinary differences of topic and language hardly reach,
-normalised by its length. Such a word holds a letter that is by itself far
-likelier in toxic texts. A bitmap of fixed size tells these words from others,
-and only they are joined to the models, which may therefore grow with the corpus.
+A text's score compares its likelihood under both models: the log-likelihood
+ratio (toxic to ordinary) of all its words, normalised by its length. Few rude words
+in a long text hardly move that mean, so what single words have above `STRONG`,
+which ordinary differences of topic and language rarely reach, counts once more.
+The ratios of the commonest words are looked up where texts are read, in a table of
+fixed size. All other words are joined to the models, which may therefore grow
+with the corpus.
 """
 
 from __future__ import annotations
@@ -22,7 +24,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,12 +36,10 @@ ORDER = 6
 START, END = "^", "$"
 #: Taken off each count of texts, and off each continuation count.
 DISCOUNT, SHARED_DISCOUNT = 3.0, 0.75
-#: A word speaks for toxicity from this log ratio on, if one of its letters has at least the second.
-STRONG, TELLING = 2.0, 1.0
-#: Bits of the bitmap of telling letter groups; more groups only let more words pass.
-GATE_BITS = 1 << 24
-#: Bits of one bitmap that Spark builds.
-BITMAP_BITS = 32_768
+#: What a word's log ratio has above this counts once more.
+STRONG = 2.0
+#: Words whose ratios are looked up in place; all others are joined.
+COMMON_WORDS = 200_000
 WORDS_KEPT = 500_000
 
 
@@ -139,46 +138,28 @@ def word_ratios(words: DataFrame, steps: DataFrame, others: DataFrame) -> DataFr
     return letters.groupBy("word").agg(F.sum(F.coalesce("step", "other", F.lit(0.0))).alias("ratio"))
 
 
-def gate_of(groups: DataFrame) -> np.ndarray:
-    """A bitmap of GATE_BITS bits, set at the hash of each group."""
-    bit = F.pmod(F.xxhash64("group"), F.lit(GATE_BITS))
-    parts = groups.groupBy(F.floor(bit / BITMAP_BITS).alias("part")).agg(F.bitmap_construct_agg(bit % BITMAP_BITS).alias("bits"))
-    gate = np.zeros((GATE_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
-    for part, bits in parts.collect():
-        gate[part] = np.frombuffer(bits, np.uint8)
-    return gate.reshape(-1)
+def compare_words(docs: DataFrame, common: dict[str, float]) -> DataFrame:
+    """(doc_id, held_out, n, ratio, excess, others) of every row.
 
-
-def telling_words(docs: DataFrame, gate: np.ndarray) -> DataFrame:
-    """(doc_id, held_out, n, hits) of every row: its number of words, and those with a group in the gate."""
+    n is its number of words, ratio the sum of the log ratios of the `common` ones,
+    excess the sum of what these have above STRONG, and others all remaining words.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = gate.tobytes()
-        known: dict[str, bool] = {}
-
-        def tells(word: str) -> bool:
-            marked = f"{START * (ORDER - 1)}{word}{END}"
-            for at in range(len(word) + 1):
-                bit = xxhash.xxh64_intdigest(marked[at:at + ORDER].encode(), 42) % GATE_BITS
-                if bits[bit >> 3] >> (bit & 7) & 1:
-                    return True
-            return False
-
         for piece, texts in texts_of(batches):
-            sizes, hits = [], []
+            sizes, ratios, excesses, others = [], [], [], []
             for text in texts:
                 words = WORD.findall(text.lower())
-                if len(known) > WORDS_KEPT:
-                    known = {}
-                known.update((w, tells(w)) for w in set(words).difference(known))
+                found = [common.get(w) for w in words]
+                known = [r for r in found if r is not None]
                 sizes.append(len(words))
-                hits.append([w for w in words if known[w]])
-            yield pa.RecordBatch.from_arrays(
-                [piece["doc_id"], piece["held_out"], pa.array(sizes, pa.int64()), pa.array(hits, pa.list_(pa.string()))],
-                ["doc_id", "held_out", "n", "hits"],
-            )
+                ratios.append(sum(known))
+                excesses.append(sum(r - STRONG for r in known if r > STRONG))
+                others.append([w for w, r in zip(words, found) if r is None])
+            columns = [pa.array(sizes, pa.int64()), pa.array(ratios, pa.float64()), pa.array(excesses, pa.float64()), pa.array(others, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays([piece["doc_id"], piece["held_out"], *columns], ["doc_id", "held_out", "n", "ratio", "excess", "others"])
 
-    return docs.mapInArrow(run, "doc_id long, held_out boolean, n long, hits array<string>")
+    return docs.mapInArrow(run, "doc_id long, held_out boolean, n long, ratio double, excess double, others array<string>")
 
 
 def logistic_weights(inputs: np.ndarray, labels: np.ndarray, rows: np.ndarray, ridge: float = 0.05) -> np.ndarray:
@@ -216,22 +197,29 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_fold
     known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
 
     texts = docs.select(F.col("doc_id").cast("long"), held.alias("held_out"), F.col("text").cast("string"))
-    groups = stored(count_groups(count_words(texts.join(known.where(part > 0), "doc_id"))), "groups")
-    steps, others = letter_ratios(groups)
-    steps = stored(steps, "steps")
-    gate = gate_of(steps.where((F.col("step") >= TELLING) & (F.col("toxic") > DISCOUNT)))
-    rows = stored(telling_words(texts, gate).withColumn("row", F.monotonically_increasing_id()), "rows")
-
-    words = rows.select(F.explode("hits").alias("word")).distinct()
-    strong = word_ratios(words, steps, others).where(F.col("ratio") > STRONG)
-    keys = ["row", "doc_id", "held_out", "n"]
-    hits = rows.where(F.size("hits") > 0).select(*keys, F.explode("hits").alias("word")).join(strong, "word", "left")
-    found = hits.groupBy(keys).agg(F.coalesce(F.sum(F.col("ratio") - STRONG), F.lit(0.0)).alias("excess"))
-    evidence = found.unionByName(rows.where(F.size("hits") == 0).select(*keys, F.lit(0.0).alias("excess")))
-    evidence = evidence.select("doc_id", "held_out", F.round(F.sqrt(10 * F.col("excess") / F.greatest("n", F.lit(1))), 2).alias("evidence"))
-
-    seen = evidence.join(known.where(part == 0), "doc_id").groupBy("evidence", "label").count().toArrow()
-    inputs = np.column_stack([seen["evidence"].to_numpy(), np.ones(seen.num_rows)])
-    slope, base = logistic_weights(inputs, seen["label"].to_numpy(), seen["count"].to_numpy()).tolist()
-    score = 1 / (1 + F.exp(-(slope * F.col("evidence") + base)))
+    counts = stored(count_words(texts.join(known.where(part > 0), "doc_id")), "words")
+    groups = stored(count_groups(counts), "groups")
+    steps, others = (stored(table, name) for table, name in zip(letter_ratios(groups), ("steps", "others")))
+    common = counts.orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "word").limit(COMMON_WORDS)
+    table = word_ratios(common, steps, others).toArrow()
+    common = dict(zip(table["word"].to_pylist(), table["ratio"].to_pylist()))
+    rows = stored(compare_words(texts, common).withColumn("row", F.monotonically_increasing_id()), "rows")
+
+    words = word_ratios(rows.select(F.explode("others").alias("word")).distinct(), steps, others)
+    keys = ["row", "doc_id", "held_out", "n", "ratio", "excess"]
+    joined = rows.where(F.size("others") > 0).select(*keys, F.explode("others").alias("word")).join(words.toDF("word", "more"), "word")
+    sums = joined.groupBy(keys).agg(F.sum("more").alias("more"), F.sum(F.greatest(F.col("more") - STRONG, F.lit(0.0))).alias("above"))
+    sums = sums.withColumns({"ratio": F.col("ratio") + F.col("more"), "excess": F.col("excess") + F.col("above")}).select(keys)
+    sums = sums.unionByName(rows.where(F.size("others") == 0).select(keys))
+    length = F.greatest("n", F.lit(1))
+    evidence = stored(sums.select(
+        "doc_id", "held_out",
+        F.round(F.col("ratio") / length, 2).alias("mean"),
+        F.round(F.sqrt(10 * F.col("excess") / length), 2).alias("strong"),
+    ), "evidence")
+
+    seen = evidence.join(known.where(part == 0), "doc_id").groupBy("mean", "strong", "label").count().toArrow()
+    inputs = np.column_stack([seen["mean"].to_numpy(), seen["strong"].to_numpy(), np.ones(seen.num_rows)])
+    by_mean, by_strong, base = logistic_weights(inputs, seen["label"].to_numpy(), seen["count"].to_numpy()).tolist()
+    score = 1 / (1 + F.exp(-(by_mean * F.col("mean") + by_strong * F.col("strong") + base)))
     return evidence.select("doc_id", "held_out", score.alias("score")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -1,6 +1,7 @@
 """The toxicity models against a plain version, and what they learn from."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -65,3 +66,18 @@ def test_endings_of_long_words_are_learned_and_repeated_rows_kept(spark):
     assert all(r.predicted == (r.doc_id % 3 == 0) for r in rows if r.doc_id is not None and r.doc_id < 300 and r.doc_id != 3)
     assert sorted(r.predicted for r in rows if r.doc_id == 3) == [0, 1, 1]
     assert {r.doc_id: r.predicted for r in rows if r.doc_id is None or r.doc_id >= 400} == {None: 0, 400: 0, 401: 1}
+
+
+def test_all_words_of_a_text_count_wherever_their_ratios_come_from(spark, monkeypatch):
+    # Made-up texts: the classes prefer other words, but none is strong evidence by itself.
+    draw = random.Random(5)
+    syllables = ["ba", "ke", "li", "mo", "nu", "ra", "se", "ti", "vo", "zu"]
+    words = [[a + b + end for a, b in zip(syllables, syllables[3:] + syllables[:3])] for end in ("x", "q")]
+    docs = [(i, " ".join(draw.choice(words[(i % 2) ^ (draw.random() < 0.25)]) for _ in range(12))) for i in range(600)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id long, toxic int")
+    found = {r.doc_id: r for r in toxicity.score_toxicity(table, labels).collect()}
+    assert sum(r.predicted == i % 2 for i, r in found.items() if r.held_out) > 0.85 * sum(r.held_out for r in found.values())
+    monkeypatch.setattr(toxicity, "COMMON_WORDS", 7)
+    again = {r.doc_id: r.score for r in toxicity.score_toxicity(table, labels).collect()}
+    assert again == pytest.approx({i: r.score for i, r in found.items()}, abs=0.02)
