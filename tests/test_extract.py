@@ -144,4 +144,15 @@ def test_html_is_read_before_the_first_shuffle(spark, odd, capsys):
 
     extract_cards(read_pages(spark, f"{odd}/captured_pages.parquet")).explain()
     plan = capsys.readouterr().out
-    assert plan.index("Exchange") < plan.index("MapInArrow") and plan.count("Exchange") == 1
+    assert plan.index("Exchange") < plan.index("BatchEvalPython") and plan.count("Exchange") == 1
+
+
+def test_pages_reach_python_a_few_at_a_time(spark, odd, capsys):
+    """Arrow batches would hold thousands of pages in every worker."""
+    from staytables.sources.tables import read_pages
+
+    pages = read_pages(spark, f"{odd}/captured_pages.parquet")
+    for found in (extract_cards(pages), extract_page_facts(pages)):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("BatchEvalPython") == 1 and "InArrow" not in plan and "ArrowEvalPython" not in plan
