@@ -12,22 +12,24 @@ A text's score compares its likelihood under both models: the log-likelihood
 ratio (toxic to ordinary) of all its words, normalised by its length. Few rude words
 in a long text hardly move that mean, so what single words have above `STRONG`,
 which ordinary differences of topic and language rarely reach, counts once more.
-The ratios of the commonest words are looked up where texts are read, in a table of
-fixed size. All other words are joined to the models, which may therefore grow
-with the corpus.
+
+Words are spelled where texts are read, in a table of the commonest letter contexts.
+A language has few of these, so they usually all fit. Where they do not, words that
+hold another context are joined to the models, which may therefore grow with the corpus.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staytables.llm.text import fold_of, texts_of
+from staytables.llm.text import fold_of, mix64, texts_of
 from staytables.session import fresh_dir
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -38,8 +40,12 @@ START, END = "^", "$"
 DISCOUNT, SHARED_DISCOUNT = 3.0, 0.75
 #: What a word's log ratio has above this counts once more.
 STRONG = 2.0
-#: Words whose ratios are looked up in place; all others are joined.
+#: Words whose ratios a task remembers; common ones soon fill most of a text.
 COMMON_WORDS = 200_000
+#: Contexts that are looked up in place; words with others are joined.
+COMMON_CONTEXTS = 500_000
+#: Up to so many labels are brought to the texts; with more, texts are shuffled to their labels.
+LABELS_SENT = 2_000_000
 WORDS_KEPT = 500_000
 
 
@@ -108,17 +114,20 @@ def count_groups(counts: DataFrame) -> DataFrame:
 def letter_ratios(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Log-likelihood ratios, toxic to ordinary, of the last letters of groups.
 
-    The first table (group, toxic, step) has the groups counted. The second
-    (context, other) has the ratio of any other letter after the same context,
-    for which the shared chance cancels out. A class that never saw a context
-    has the shared chances there.
+    The first table (group, step) has the groups that a class counted more than
+    DISCOUNT times. The second (context, texts, other) has the ratio of any other
+    letter after the same context, for which the shared chance cancels out, and how
+    often the context was counted. A class that never saw a context has the shared
+    chances there; where all counts are discounted whole, both classes have them, so
+    that the ratio is 0 and the context is left out.
     """
     classes = ("ordinary", "toxic")
     contexts = groups.groupBy(context(F.col("group")).alias("context")).agg(
         *[F.sum(c).alias(f"{c}_all") for c in classes],
         *[F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(f"{c}_freed") for c in classes],
     )
-    known = groups.join(contexts, context(F.col("group")) == F.col("context"))
+    contexts = contexts.where((F.col("ordinary_freed") < F.col("ordinary_all")) | (F.col("toxic_freed") < F.col("toxic_all")))
+    known = groups.where(F.greatest(*classes) > DISCOUNT).join(contexts, context(F.col("group")) == F.col("context"))
     known = known.join(shared_chances(groups).toDF("rest", "chance"), shorter(F.col("group")) == F.col("rest"))
 
     def chance(c: str, kept: Column) -> Column:
@@ -127,8 +136,9 @@ def letter_ratios(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     seen = [chance(c, F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.col("chance")) for c in classes]
     unseen = [chance(c, F.lit(0.0)) for c in classes]
-    steps = known.select("group", "toxic", F.log(seen[1] / seen[0]).alias("step"))
-    return steps, contexts.select("context", F.log(unseen[1] / unseen[0]).alias("other"))
+    steps = known.select("group", F.log(seen[1] / seen[0]).alias("step"))
+    counted = F.col("ordinary_all") + F.col("toxic_all")
+    return steps, contexts.select("context", counted.alias("texts"), F.log(unseen[1] / unseen[0]).alias("other"))
 
 
 def word_ratios(words: DataFrame, steps: DataFrame, others: DataFrame) -> DataFrame:
@@ -138,24 +148,97 @@ def word_ratios(words: DataFrame, steps: DataFrame, others: DataFrame) -> DataFr
     return letters.groupBy("word").agg(F.sum(F.coalesce("step", "other", F.lit(0.0))).alias("ratio"))
 
 
-def compare_words(docs: DataFrame, common: dict[str, float]) -> DataFrame:
+def letter_keys(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """A 64-bit key of each row of letters, given as one array of code points for each place."""
+    keys = np.uint64(0)
+    for column in columns:
+        keys = mix64(keys + column)
+    return keys
+
+
+class Ratios(NamedTuple):
+    """Log ratios by the keys of their letters, in order of the keys."""
+
+    keys: np.ndarray
+    ratios: np.ndarray
+
+    @classmethod
+    def of(cls, letters: list[str], ratios: np.ndarray, size: int) -> Ratios:
+        """The ratios of strings of `size` letters; a last key of no string ends them."""
+        points = np.frombuffer("".join(letters).encode("utf-32-le"), np.uint32).reshape(-1, size)
+        keys = np.append(letter_keys(points.T), np.uint64(2**64 - 1))
+        order = np.argsort(keys)
+        return cls(keys[order], np.append(ratios, 0.0)[order])
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each key is known, and its ratio if so."""
+        at = np.searchsorted(self.keys, keys)
+        return self.keys[at] == keys, self.ratios[at]
+
+
+class Speller(NamedTuple):
+    """The models' ratios after the commonest contexts; `complete` if there are no others."""
+
+    steps: Ratios
+    others: Ratios
+    complete: bool
+
+    def word_ratios(self, words: list[str]) -> list[float | None]:
+        """What the joined tables give for each word, or None where it holds a context that is left out."""
+        if not words:
+            return []
+        marked = "".join(f"{START * (ORDER - 1)}{word}{END}" for word in words)
+        points = np.frombuffer(marked.encode("utf-32-le"), np.uint32)
+        sizes = np.array([len(word) + 1 for word in words])
+        starts = np.cumsum(sizes) - sizes
+        at = np.arange(sizes.sum()) + np.repeat(np.arange(len(words)) * (ORDER - 1), sizes)
+        contexts = letter_keys(points[at + k] for k in range(ORDER - 1))
+        known, other = self.others.find(contexts)
+        counted, step = self.steps.find(mix64(contexts + points[at + ORDER - 1]))
+        ratios = np.add.reduceat(np.where(counted, step, np.where(known, other, 0.0)), starts).tolist()
+        if self.complete:
+            return ratios
+        return [r if whole else None for r, whole in zip(ratios, np.logical_and.reduceat(known, starts))]
+
+
+def common_speller(steps: DataFrame, others: DataFrame) -> Speller:
+    """The COMMON_CONTEXTS contexts counted most often, with all letters after them."""
+    complete = others.count() <= COMMON_CONTEXTS
+    if not complete:
+        others = others.orderBy(F.desc("texts"), "context").limit(COMMON_CONTEXTS)
+        steps = steps.join(others.select("context"), context(F.col("group")) == F.col("context"), "left_semi")
+    after, rest = steps.select("group", "step").toArrow(), others.select("context", "other").toArrow()
+    return Speller(
+        Ratios.of(after["group"].to_pylist(), after["step"].to_numpy(), ORDER),
+        Ratios.of(rest["context"].to_pylist(), rest["other"].to_numpy(), ORDER - 1),
+        complete,
+    )
+
+
+def compare_words(docs: DataFrame, speller: Speller) -> DataFrame:
     """(doc_id, held_out, n, ratio, excess, others) of every row.
 
-    n is its number of words, ratio the sum of the log ratios of the `common` ones,
-    excess the sum of what these have above STRONG, and others all remaining words.
+    n is its number of words, ratio the sum of the log ratios of those that `speller`
+    knows, excess the sum of what these have above STRONG, and others all remaining words.
     """
+    kept = COMMON_WORDS
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece, texts in texts_of(batches):
+        ratio_of: dict[str, float | None] = {}
+        for piece, texts in texts_of(batches, 1_000_000):
+            split = [WORD.findall(text.lower()) for text in texts]
+            if len(ratio_of) > kept:
+                ratio_of = {}
+            new = list(set().union(*split) - ratio_of.keys())
+            ratio_of.update(zip(new, speller.word_ratios(new)))
             sizes, ratios, excesses, others = [], [], [], []
-            for text in texts:
-                words = WORD.findall(text.lower())
-                found = [common.get(w) for w in words]
+            for words in split:
+                found = [ratio_of[w] for w in words]
                 known = [r for r in found if r is not None]
                 sizes.append(len(words))
                 ratios.append(sum(known))
                 excesses.append(sum(r - STRONG for r in known if r > STRONG))
-                others.append([w for w, r in zip(words, found) if r is None])
+                others.append([w for w, r in zip(words, found) if r is None] if len(known) < len(words) else [])
             columns = [pa.array(sizes, pa.int64()), pa.array(ratios, pa.float64()), pa.array(excesses, pa.float64()), pa.array(others, pa.list_(pa.string()))]
             yield pa.RecordBatch.from_arrays([piece["doc_id"], piece["held_out"], *columns], ["doc_id", "held_out", "n", "ratio", "excess", "others"])
 
@@ -197,13 +280,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_fold
     known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
 
     texts = docs.select(F.col("doc_id").cast("long"), held.alias("held_out"), F.col("text").cast("string"))
-    counts = stored(count_words(texts.join(known.where(part > 0), "doc_id")), "words")
+    taught = known.where(part > 0)
+    if taught.count() <= LABELS_SENT:
+        taught = F.broadcast(taught)
+    counts = stored(count_words(texts.join(taught, "doc_id")), "words")
     groups = stored(count_groups(counts), "groups")
     steps, others = (stored(table, name) for table, name in zip(letter_ratios(groups), ("steps", "others")))
-    common = counts.orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "word").limit(COMMON_WORDS)
-    table = word_ratios(common, steps, others).toArrow()
-    common = dict(zip(table["word"].to_pylist(), table["ratio"].to_pylist()))
-    rows = stored(compare_words(texts, common).withColumn("row", F.monotonically_increasing_id()), "rows")
+    rows = stored(compare_words(texts, common_speller(steps, others)).withColumn("row", F.monotonically_increasing_id()), "rows")
 
     words = word_ratios(rows.select(F.explode("others").alias("word")).distinct(), steps, others)
     keys = ["row", "doc_id", "held_out", "n", "ratio", "excess"]

@@ -56,6 +56,20 @@ def test_word_ratios_equal_a_plain_version(spark):
         assert ratio == pytest.approx(plain_ratio(word)), word
 
 
+@pytest.mark.parametrize("contexts", [500_000, 5])
+def test_words_are_spelled_in_place_where_all_contexts_fit(spark, monkeypatch, contexts):
+    monkeypatch.setattr(toxicity, "COMMON_CONTEXTS", contexts)
+    counts = spark.createDataFrame(COUNTS, "word string, ordinary long, toxic long")
+    speller = toxicity.common_speller(*toxicity.letter_ratios(toxicity.count_groups(counts)))
+    words = [w for w, *_ in COUNTS] + ["bandito", "zebra", "ban"]
+    texts = [(1, False, " ".join(words)), (2, True, None)]
+    rows = toxicity.compare_words(spark.createDataFrame(texts, "doc_id long, held_out boolean, text string"), speller).collect()
+    joined = rows[0].others
+    assert rows[0].n == len(words) and (rows[1].n, rows[1].others) == (0, [])
+    assert rows[0].ratio == pytest.approx(sum(plain_ratio(w) for w in words if w not in joined))
+    assert joined == [] if contexts > 5 else 0 < len(joined)
+
+
 def test_endings_of_long_words_are_learned_and_repeated_rows_kept(spark):
     # Made-up texts whose classes differ only after the tenth letter of one word.
     docs = [(i, f"{'kelutadomiranax' if i % 3 == 0 else 'kelutadomisotol'} dora luvi number {i % 7}") for i in range(300)]
@@ -81,3 +95,7 @@ def test_all_words_of_a_text_count_wherever_their_ratios_come_from(spark, monkey
     monkeypatch.setattr(toxicity, "COMMON_WORDS", 7)
     again = {r.doc_id: r.score for r in toxicity.score_toxicity(table, labels).collect()}
     assert again == pytest.approx({i: r.score for i, r in found.items()}, abs=0.02)
+    monkeypatch.setattr(toxicity, "COMMON_CONTEXTS", 7)
+    monkeypatch.setattr(toxicity, "LABELS_SENT", 0)
+    joined = {r.doc_id: r.score for r in toxicity.score_toxicity(table, labels).collect()}
+    assert joined == pytest.approx(again, abs=0.02)
