@@ -26,6 +26,8 @@ from staytables.session import discard
 
 #: Rows of a snapshot file that are handed on at once.
 BATCH_ROWS = 5000
+#: Flags that share a number while rows are sorted: two bits each, below the sign.
+FLAGS_PACKED = 31
 
 
 def _base_name(path: Column) -> Column:
@@ -113,6 +115,30 @@ def read_location_files(spark: SparkSession, folder: str, flags: list[str]) -> D
     return rows.select("*", alias.alias("location_alias"))
 
 
+def pack_flags(flags: list[str]) -> list[Column]:
+    """Numbers ``_flags0``, ``_flags1``, ... holding the flags; each has a bit for known and one for true.
+
+    Sorted rows take 8 bytes a column, so flags on their own would fill most of a row.
+    """
+    packed = []
+    for start in range(0, len(flags), FLAGS_PACKED):
+        bits = F.lit(0).cast("long")
+        for place, flag in enumerate(flags[start:start + FLAGS_PACKED]):
+            known = 1 << 2 * place
+            bits = bits + F.when(F.col(flag), F.lit(3 * known).cast("long")).when(~F.col(flag), F.lit(known).cast("long")).otherwise(F.lit(0).cast("long"))
+        packed.append(bits.alias(f"_flags{start // FLAGS_PACKED}"))
+    return packed
+
+
+def unpack_flags(flags: list[str]) -> list[Column]:
+    """The flags held by the numbers of :func:`pack_flags`."""
+
+    def bit(number: int, place: int) -> Column:
+        return F.getbit(F.col(f"_flags{number // FLAGS_PACKED}"), F.lit(2 * (number % FLAGS_PACKED) + place)) == 1
+
+    return [F.when(bit(i, 0), bit(i, 1)).alias(flag) for i, flag in enumerate(flags)]
+
+
 def write_location_files(rows: DataFrame, folder: str, flags: list[str]) -> None:
     """Write one file per location, ordered by capture time, each put in place as a whole.
 
@@ -124,9 +150,10 @@ def write_location_files(rows: DataFrame, folder: str, flags: list[str]) -> None
     """
     spark = rows.sparkSession
     staged = f"{folder.rstrip('/')}-{uuid.uuid4().hex}"
-    out = rows.select("location_alias", *stored_schema(flags).fieldNames()).withColumn("_file", F.col("location_alias"))
+    base = [c for c in stored_schema(flags).fieldNames() if c not in flags]
+    out = rows.select(F.col("location_alias").alias("_file"), *base, *pack_flags(flags))
     out = out.repartition("_file").sortWithinPartitions("_file", "ds")
-    out.drop("location_alias").write.option("maxRecordsPerFile", 0).partitionBy("_file").parquet(staged)
+    out.select("_file", *base, *unpack_flags(flags)).write.option("maxRecordsPerFile", 0).partitionBy("_file").parquet(staged)
 
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     fs_package = jvm.org.apache.hadoop.fs

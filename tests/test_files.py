@@ -120,6 +120,15 @@ def test_location_files_are_single_sorted_and_replaced(spark, folder):
     assert [p.name for p in folder.iterdir()] == ["out"]
 
 
+def test_flags_share_numbers_while_location_files_are_sorted(spark):
+    flags = [f"f{i}_bool" for i in range(70)]
+    rows = [tuple((None, False, True)[(i + shift) % 3] for i in range(70)) for shift in range(3)]
+    table = spark.createDataFrame(rows, ", ".join(f"{flag} boolean" for flag in flags))
+    packed = table.select(*files.pack_flags(flags))
+    assert packed.dtypes == [("_flags0", "bigint"), ("_flags1", "bigint"), ("_flags2", "bigint")]
+    assert [tuple(r) for r in packed.select(*files.unpack_flags(flags)).collect()] == rows
+
+
 def test_new_flags_are_filled_from_pages_and_nothing_else_changes(spark, folder):
     from staytables.operators import backfill
     from staytables.operators import cards as C
